@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 GROUP_MAX_ROWS_CONF = "farcover.group.maxRows"
 GROUP_MAX_ROWS_DEFAULT = 1_000_000
 
+# Largest weighted table solved by the round-2 kernel in one Arrow task
+# (its cost grows with the square of the rows).  Larger tables are solved
+# by the distributed greedy cover.
+SOLVER_MAX_ROWS_CONF = "farcover.solver.maxRows"
+SOLVER_MAX_ROWS_DEFAULT = 20_000
+
 # Largest small side that is broadcast after counting it.
 BROADCAST_MAX_ROWS_CONF = "farcover.broadcast.maxRows"
 BROADCAST_MAX_ROWS_DEFAULT = 200_000
@@ -36,6 +42,10 @@ def group_max_rows(spark: SparkSession) -> int:
     return _int_conf(spark, GROUP_MAX_ROWS_CONF, GROUP_MAX_ROWS_DEFAULT)
 
 
+def solver_max_rows(spark: SparkSession) -> int:
+    return _int_conf(spark, SOLVER_MAX_ROWS_CONF, SOLVER_MAX_ROWS_DEFAULT)
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     return _int_conf(spark, BROADCAST_MAX_ROWS_CONF, BROADCAST_MAX_ROWS_DEFAULT)
 

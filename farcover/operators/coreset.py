@@ -21,23 +21,29 @@ from farcover.operators.farthest_first import farthest_first_picks
 
 def weighted_coreset(
     points: DataFrame,
-    m: int,
-    num_shards: int,
-    seed: int = DEFAULT_SEED,
+    m: int | str,
+    num_shards: int | str,
+    seed: int | str = DEFAULT_SEED,
     by: Sequence[str] = (),
     weight: str | None = None,
     plan: str = "auto",
 ) -> DataFrame:
-    """by..., shard, rank, id, features, weight for every pick of every shard."""
-    if num_shards < 1:
+    """by..., shard, rank, id, features, weight for every pick of every shard.
+
+    ``m``, ``num_shards`` and ``seed`` are numbers, or names of columns that are
+    constant within each group of ``by`` (one clustering run per group).
+    """
+    if isinstance(num_shards, int) and num_shards < 1:
         raise ValueError("num_shards must be at least 1")
-    if m < 1:
+    if isinstance(m, int) and m < 1:
         raise ValueError("m must be at least 1")
     by = list(by)
-    cols = by + ["id", "features"] + ([weight] if weight else [])
-    h = point_hash(F.col("id"), seed)
-    sharded = points.select(*cols).withColumn("_h", h).withColumn("shard", shard_of(F.col("_h"), num_shards))
-    if not by:
+    params = [p for p in (m, num_shards, seed) if isinstance(p, str) and p not in by]
+    cols = list(dict.fromkeys(by + ["id", "features"] + ([weight] if weight else []) + params))
+    h = point_hash(F.col("id"), F.col(seed) if isinstance(seed, str) else seed)
+    shards = F.col(num_shards) if isinstance(num_shards, str) else num_shards
+    sharded = points.select(*cols).withColumn("_h", h).withColumn("shard", shard_of(F.col("_h"), shards))
+    if not by and isinstance(num_shards, int):
         # Shard i goes to partition i, and the grouped stage reuses that layout.
         sharded = sharded.repartitionById(num_shards, F.col("shard"))
     picks = farthest_first_picks(sharded, m, by + ["shard"], seed, weight or "_count", plan)

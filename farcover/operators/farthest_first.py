@@ -53,7 +53,7 @@ def _pick_schema(df: DataFrame, group: Sequence[str], weight_type: T.DataType |
     return T.StructType(fields)
 
 
-def _grouped(df: DataFrame, m: int, group: list[str], weight: str | None, weight_type) -> DataFrame:
+def _grouped(df: DataFrame, m: int | str, group: list[str], weight: str | None, weight_type) -> DataFrame:
     schema = _pick_schema(df, group, weight_type)
     arrow_schema = pa.schema(
         [pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields]
@@ -65,7 +65,8 @@ def _grouped(df: DataFrame, m: int, group: list[str], weight: str | None, weight
         h = _arrow.column_values(table, "_h")
         perm = _arrow.tiebreak_order(h, ids, X)
         X, ids = X[perm], ids[perm]
-        res = kernels.farthest_first(X, m)
+        picks_wanted = int(table.column(m)[0].as_py()) if isinstance(m, str) else m
+        res = kernels.farthest_first(X, picks_wanted)
         n = len(res.picks)
         cols = _arrow.repeat_keys(table, group, n)
         cols["rank"] = pa.array(np.arange(n, dtype=np.int32))
@@ -129,7 +130,7 @@ def _best_per_group(state: DataFrame, group: list[str], primary: Column, descend
     )
 
 
-def _iterative(df: DataFrame, m: int, group: list[str], weight: str | None, dim: int | None) -> DataFrame:
+def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None, dim: int | None) -> DataFrame:
     spark = df.sparkSession
     config.checkpoint_dir(spark)
     every = config.checkpoint_every(spark)
@@ -138,6 +139,13 @@ def _iterative(df: DataFrame, m: int, group: list[str], weight: str | None, dim:
     gcols = group if group else ["_g"]
     state = df.withColumn("_g", F.lit(0)) if single else df
     keep = gcols + ORDER + ([weight] if weight not in (None, "_count") else [])
+    if isinstance(m, str):
+        if single:
+            raise ValueError("a per-group number of picks needs group columns")
+        keep.append(F.col(m).alias("_m"))
+        max_m = int(state.agg(F.max(m)).collect()[0][0] or 0)
+    else:
+        max_m = m
     state = state.select(*keep)
     n_groups = 1 if single else state.select(*gcols).distinct().count()
 
@@ -170,7 +178,7 @@ def _iterative(df: DataFrame, m: int, group: list[str], weight: str | None, dim:
         state = state.join(pf, on=gcols, how="left").withColumn("_d2", dist_to(F.col("_pf"))).withColumn("_own", F.lit(0)).drop("_pf")
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
 
-    for rank in range(1, m):
+    for rank in range(1, max_m):
         if single:
             top = state.filter(F.col("_d2") > 0).orderBy(F.col("_d2").desc(), *ORDER).limit(1).collect()
             if not top:
@@ -185,6 +193,8 @@ def _iterative(df: DataFrame, m: int, group: list[str], weight: str | None, dim:
             nxt = state.withColumn("_n", new_d2)
         else:
             active = state.filter(F.col("_d2") > 0)
+            if isinstance(m, str):
+                active = active.filter(F.lit(rank) < F.col("_m"))
             pick = _best_per_group(active, gcols, F.col("_d2"), True, n_groups, bcast).withColumnRenamed("_p", "d2")
             pick = pick.withColumn("rank", F.lit(rank)).persist(StorageLevel.MEMORY_AND_DISK)
             if pick.count() == 0:
@@ -232,9 +242,9 @@ def _dimension(df: DataFrame) -> int | None:
 
 def farthest_first_picks(
     points: DataFrame,
-    m: int,
+    m: int | str,
     by: Sequence[str] = (),
-    seed: int = DEFAULT_SEED,
+    seed: int | str = DEFAULT_SEED,
     weight: str | None = None,
     plan: str = "auto",
 ) -> DataFrame:
@@ -246,15 +256,20 @@ def farthest_first_picks(
     counts points).  ``plan`` forces "grouped" or "iterative"; "auto" counts the
     groups and sends each to the plan that fits it.
     """
-    if m < 1:
+    if isinstance(m, int) and m < 1:
         raise ValueError("m must be at least 1")
     group = list(by)
     spark = points.sparkSession
     cols = group + ["id", "features"] + ([weight] if weight not in (None, "_count") else [])
+    if isinstance(m, str) and m not in group:
+        cols.append(m)
     if "_h" in points.columns:
         df = points.select(*cols, "_h")
     else:
-        df = points.select(*cols).withColumn("_h", point_hash(F.col("id"), seed))
+        seed_col = F.col(seed) if isinstance(seed, str) else seed
+        df = points.select(*cols, *([seed] if isinstance(seed, str) and seed not in cols else [])).withColumn(
+            "_h", point_hash(F.col("id"), seed_col)
+        )
     wtype = None
     if weight == "_count":
         wtype = T.LongType()

@@ -134,3 +134,36 @@ def depot_centers(depots: DataFrame, plan: str | None = None) -> DataFrame:
         F.col("depot_id").alias("center_id"),
         F.array(F.col("lat"), F.col("lon")).alias("center"),
     )
+
+
+def collect_center_sets(centers: DataFrame, key: str) -> dict[str, list[tuple[int, object, list[float]]]]:
+    """Small keyed center sets (such as depot plans) as {key: rows in rank order}."""
+    spark = centers.sparkSession
+    limit = config.literal_centers_max(spark)
+    rows = centers.select(key, "center_rank", "center_id", "center").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"center sets hold more than {limit} rows; raise {config.LITERAL_CENTERS_MAX_CONF}")
+    sets: dict[str, list] = {}
+    for r in rows:
+        sets.setdefault(r[key], []).append((int(r["center_rank"]), r["center_id"], [float(x) for x in r["center"]]))
+    return {k: sorted(v, key=lambda t: t[0]) for k, v in sorted(sets.items())}
+
+
+def assign_nearest_per_set(points: DataFrame, sets: dict[str, list], key: str = "plan") -> DataFrame:
+    """Every point against every small center set at once: one row per (point, set).
+
+    The sets are inlined, so this is a single scan of the points (one explode of
+    a short literal array), with no join and no shuffle.
+    """
+    options = [
+        F.struct(F.lit(name).alias("_k"), _nearest_struct(F.col("features"), rows, True).alias("_b"))
+        for name, rows in sets.items()
+    ]
+    return points.withColumn("_s", F.explode(F.array(*options))).select(
+        *points.columns,
+        F.col("_s._k").alias(key),
+        F.col("_s._b.r").alias("center_rank"),
+        F.col("_s._b.cid").alias("center_id"),
+        F.col("_s._b.d2").alias("d2"),
+        F.sqrt(F.col("_s._b.d2")).alias("dist"),
+    )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,39 +28,62 @@ from farcover.operators.solver import solve_grouped
 SUMMARY_FIELDS = ["n", "k", "z", "num_shards", "r_init", "r_final", "n_guesses", "objective"]
 
 
-def validate_parameters(k: int, z: int, num_shards: int, alpha: float) -> None:
-    """Rejects parameters for which the algorithm is undefined or would not end."""
-    if k is None or k < 1:
+Param = int | float | str
+
+
+def validate_parameters(k, z, num_shards, alpha) -> None:
+    """Rejects parameters for which the algorithm is undefined or would not end.
+
+    Column names (per-run parameters) are checked by the caller before any work.
+    """
+    if not isinstance(k, str) and (k is None or k < 1):
         raise ValueError("k must be at least 1")
-    if z is None or z < 0:
+    if not isinstance(z, str) and (z is None or z < 0):
         raise ValueError("z must be non-negative")
-    if num_shards is None or num_shards < 1:
+    if not isinstance(num_shards, str) and (num_shards is None or num_shards < 1):
         raise ValueError("num_shards must be at least 1")
-    if alpha is None or alpha < 0:
+    if not isinstance(alpha, str) and (alpha is None or alpha < 0):
         raise ValueError("alpha must be non-negative")
 
 
+def _value(p: Param) -> Column:
+    return F.col(p) if isinstance(p, str) else F.lit(p)
+
+
 def kcenter_outliers(
     points: DataFrame,
-    k: int,
-    z: int,
-    num_shards: int,
-    alpha: float = 2.0,
-    seed: int = DEFAULT_SEED,
+    k: Param,
+    z: Param,
+    num_shards: Param,
+    alpha: Param = 2.0,
+    seed: Param = DEFAULT_SEED,
     by: Sequence[str] = (),
     weight: str | None = None,
     plan: str = "auto",
 ) -> DataFrame:
-    """Centers of the two-round solution: by..., center_rank, center_id, center, r_init, r_final, n_guesses."""
+    """Centers of the two-round solution: by..., center_rank, center_id, center, r_init, r_final, n_guesses.
+
+    Parameters are numbers, or names of columns of ``points`` that are constant
+    within each group of ``by``, so many runs share one plan.
+    """
     validate_parameters(k, z, num_shards, alpha)
     by = list(by)
-    coreset = weighted_coreset(points, k + z + 1, num_shards, seed, by, weight, plan)
+    if any(isinstance(p, str) for p in (k, z)):
+        points = points.withColumn("_m", (_value(k) + _value(z) + 1).cast("int"))
+        m: Param = "_m"
+    else:
+        m = int(k + z + 1)
+    coreset = weighted_coreset(points, m, num_shards, seed, by, weight, plan)
+    params = [p for p in (k, z, alpha) if isinstance(p, str) and p not in by]
+    if params:
+        # Carry the per-run parameters to the round-2 groups.
+        coreset = coreset.join(points.select(*by, *params).dropDuplicates(by), on=by)
     return solve_grouped(
         coreset, k, z, alpha, order=["shard", "rank"], by=by, integral_weights=weight is None
     )
 
 
-def score_centers(points: DataFrame, centers: DataFrame, z: int, by: Sequence[str] = ()) -> DataFrame:
+def score_centers(points: DataFrame, centers: DataFrame, z: Param, by: Sequence[str] = ()) -> DataFrame:
     """n and objective (per key when ``by`` is given) of a center set on all points."""
     by = list(by)
     if by:
@@ -75,12 +98,12 @@ def score_centers(points: DataFrame, centers: DataFrame, z: int, by: Sequence[st
     return objective(assign_nearest(points, rows), z).select("n", "objective")
 
 
-def _summary_columns(k, z, num_shards) -> list:
+def _summary_columns(k: Param, z: Param, num_shards: Param) -> list:
     return [
-        F.col("n").cast("bigint").alias("n"),
-        F.lit(k).cast("int").alias("k"),
-        F.lit(z).cast("int").alias("z"),
-        F.lit(num_shards).cast("int").alias("num_shards"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        _value(k).cast("int").alias("k"),
+        _value(z).cast("int").alias("z"),
+        _value(num_shards).cast("int").alias("num_shards"),
         F.col("r_init").cast("double").alias("r_init"),
         F.col("r_final").cast("double").alias("r_final"),
         F.coalesce(F.col("n_guesses"), F.lit(0)).cast("int").alias("n_guesses"),
@@ -90,30 +113,36 @@ def _summary_columns(k, z, num_shards) -> list:
 
 def cluster_summary(
     points: DataFrame,
-    k: int,
-    z: int,
-    num_shards: int,
-    alpha: float = 2.0,
-    seed: int = DEFAULT_SEED,
+    k: Param,
+    z: Param,
+    num_shards: Param,
+    alpha: Param = 2.0,
+    seed: Param = DEFAULT_SEED,
     by: Sequence[str] = (),
     centers: DataFrame | None = None,
     plan: str = "auto",
+    weight: str | None = None,
 ) -> DataFrame:
     """One report row (per key): n, k, z, num_shards, r_init, r_final, n_guesses, objective.
 
-    With no points: n = 0, the radius fields and objective NULL, n_guesses 0.
+    The objective is unweighted over all points.  With no points: n = 0, the
+    radius fields and objective NULL, n_guesses 0.
     """
     by = list(by)
     if centers is None:
-        centers = kcenter_outliers(points, k, z, num_shards, alpha, seed, by, plan=plan)
+        centers = kcenter_outliers(points, k, z, num_shards, alpha, seed, by, weight=weight, plan=plan)
     centers = centers.persist(StorageLevel.MEMORY_AND_DISK)
     search = centers.groupBy(*by).agg(
         F.first("r_init").alias("r_init"), F.first("r_final").alias("r_final"), F.first("n_guesses").alias("n_guesses")
     )
-    scored = score_centers(points, centers, z, by)
     if by:
+        params = [p for p in (k, z, num_shards) if isinstance(p, str) and p not in by]
+        scored = score_centers(points, centers, z, by)
+        if params:
+            scored = scored.join(points.select(*by, *params).dropDuplicates(by), on=by)
         out = scored.join(search, on=by, how="left")
         return out.select(*by, *_summary_columns(k, z, num_shards))
+    scored = score_centers(points, centers, z)
     spark = points.sparkSession
     found = search.collect()
     radius = spark.createDataFrame(

@@ -143,7 +143,7 @@ def read_point_lines(spark: SparkSession, path: str, dataset: str | None = None)
     files = (
         spark.read.option("wholetext", "true")
         .text(path)
-        .select(F.col("value"), F.element_at(F.split(F.input_file_name(), "/"), -1).alias("_file"))
+        .select(F.col("value"), F.col("_metadata.file_name").alias("_file"))
         .filter(F.col("value") != "")
     )
     # A final newline ends the last line rather than starting an empty one.

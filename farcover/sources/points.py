@@ -117,3 +117,46 @@ def embedding_points(embeddings: DataFrame, with_label: bool = False) -> DataFra
     if with_label:
         return out.filter(F.col("label").isNotNull()).select("id", "features", "label")
     return out.select("id", "features")
+
+
+def _classified_vectors(feature_vectors: DataFrame) -> DataFrame:
+    size = F.size("features")
+    lengths = (
+        feature_vectors.filter(F.col("features").isNotNull() & (size > 0))
+        .groupBy("collection", size.alias("_len"))
+        .count()
+        .groupBy("collection")
+        .agg(F.min(F.struct(-F.col("count"), F.col("_len")))["_len"].alias("dimension"))
+    )
+    # One row per collection; AQE broadcasts it at run time.
+    df = feature_vectors.join(lengths, "collection", "left")
+    good_elements = F.forall("features", lambda x: is_finite(x))
+    reason = (
+        F.when(F.col("features").isNull(), F.lit("null"))
+        .when(size == 0, F.lit("empty"))
+        .when(size != F.col("dimension"), F.lit("wrong_length"))
+        .when(~good_elements, F.lit("bad_element"))
+    )
+    return df.withColumn("reason", reason)
+
+
+def vector_points(feature_vectors: DataFrame) -> DataFrame:
+    """Valid feature vectors: id, collection, features (of the collection's dimension, all finite).
+
+    A collection's dimension is the most common length of its non-empty vectors,
+    ties to the smaller length.
+    """
+    return (
+        _classified_vectors(feature_vectors)
+        .filter(F.col("reason").isNull())
+        .select(F.col("vector_id").alias("id"), "collection", "features")
+    )
+
+
+def vector_quarantine(feature_vectors: DataFrame) -> DataFrame:
+    """Invalid feature vectors with the first failing rule: null, empty, wrong_length, bad_element."""
+    return (
+        _classified_vectors(feature_vectors)
+        .filter(F.col("reason").isNotNull())
+        .select("vector_id", "collection", "reason")
+    )
