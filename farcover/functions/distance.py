@@ -37,8 +37,20 @@ def squared_distance(a: Column, b: Column, dim: int | None = None) -> Column:
     return F.when(F.size(a) == F.size(b), total)
 
 
-def squared_distance_to_literal(a: Column, center: Sequence[float]) -> Column:
-    """Squared distance from an array column to one fixed point, unrolled."""
+def _double_literal(x: float) -> str:
+    # repr gives the shortest text that reads back to the same double.
+    return f"CAST('{float(x)!r}' AS DOUBLE)" if x != x or x in (float("inf"), float("-inf")) else f"{float(x)!r}D"
+
+
+def squared_distance_to_literal(a: Column | str, center: Sequence[float]) -> Column:
+    """Squared distance from an array column to one fixed point, unrolled.
+
+    With a column name the sum is written as one SQL expression, so building it
+    costs a single call into the JVM whatever the dimension.
+    """
+    if isinstance(a, str):
+        terms = [f"((`{a}`[{i}] - {_double_literal(c)}) * (`{a}`[{i}] - {_double_literal(c)}))" for i, c in enumerate(center)]
+        return F.expr(" + ".join(terms))
     terms = [(a[i] - F.lit(float(c))) * (a[i] - F.lit(float(c))) for i, c in enumerate(center)]
     return _sum_left_to_right(terms)
 

@@ -167,7 +167,7 @@ def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None
 
     def dist_to(pf: Column | list[float]) -> Column:
         if isinstance(pf, list):
-            return squared_distance_to_literal(F.col("features"), pf)
+            return squared_distance_to_literal("features", pf)
         return squared_distance(F.col("features"), pf, dim)
 
     if single:
@@ -230,6 +230,70 @@ def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None
     return out.drop("_g") if single else out
 
 
+def _whole_table(df: DataFrame, m: int, weight: str | None) -> DataFrame:
+    """Farthest-first over a whole table as one Spark job per pick.
+
+    The state holds every point's squared distance to its nearest pick and that
+    pick's rank.  Each round derives the next state from the previous one with
+    the newest pick inlined as literals, persists it, and finds the next pick by
+    a top-1 over it; that one job both fills the cache and returns the pick, so
+    no task ever holds more than its own partition.  Picks (at most m rows) are
+    kept on the driver; lineage is cut with reliable checkpoints.
+    """
+    spark = df.sparkSession
+    config.checkpoint_dir(spark)
+    every = config.checkpoint_every(spark)
+    keep = ORDER + ([weight] if weight not in (None, "_count") else [])
+    state = df.select(*keep)
+    first = state.orderBy(*ORDER).limit(1).collect()
+    if not first:
+        return _empty_picks(df, [], weight)
+    picks = [(0, first[0]["id"], [float(x) for x in first[0]["features"]], None)]
+    center = picks[0][2]
+    state = state.withColumn("_d2", squared_distance_to_literal("features", center)).withColumn(
+        "_own", F.lit(0)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    previous: DataFrame | None = None
+    for rank in range(1, m):
+        top = state.filter(F.col("_d2") > 0).orderBy(F.col("_d2").desc(), *ORDER).limit(1).collect()
+        if previous is not None:
+            previous.unpersist()
+            previous = None
+        if not top:
+            break
+        t = top[0]
+        center = [float(x) for x in t["features"]]
+        picks.append((rank, t["id"], center, float(t["_d2"])))
+        closer = F.col("_n") < F.col("_d2")
+        nxt = state.withColumn("_n", squared_distance_to_literal("features", center)).select(
+            *keep,
+            F.when(closer, F.col("_n")).otherwise(F.col("_d2")).alias("_d2"),
+            F.when(closer, F.lit(rank)).otherwise(F.col("_own")).alias("_own"),
+        )
+        if rank % every == 0:
+            nxt = nxt.checkpoint(eager=True)
+            state.unpersist()
+            state = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            previous = state
+            state = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+    if previous is not None:
+        previous.unpersist()
+    weights: dict[int, object] = {}
+    if weight is not None:
+        wexpr = F.count(F.lit(1)) if weight == "_count" else F.sum(weight)
+        weights = {int(r[0]): r[1] for r in state.groupBy("_own").agg(wexpr).collect()}
+    state.unpersist()
+    wtype = None if weight is None else (T.LongType() if weight == "_count" else T.DoubleType())
+    schema = _pick_schema(df, [], wtype)
+    zero = 0 if weight == "_count" else 0.0
+    rows = [
+        (rank, pid, feats, d2) + ((weights.get(rank, zero),) if weight is not None else ())
+        for rank, pid, feats, d2 in picks
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
 def _empty_picks(df: DataFrame, group: list[str], weight: str | None) -> DataFrame:
     wt = None if weight is None else (T.LongType() if weight == "_count" else T.DoubleType())
     return df.sparkSession.createDataFrame([], _pick_schema(df, group, wt))
@@ -279,7 +343,11 @@ def farthest_first_picks(
 
     if plan == "grouped" or (plan == "auto" and group and _all_groups_fit(df, group, config.group_max_rows(spark))):
         return _grouped(df, m, group, weight, wtype)
-    if plan == "iterative" or not group:
+    if not group:
+        if isinstance(m, str):
+            raise ValueError("a per-group number of picks needs group columns")
+        return _whole_table(df, m, weight)
+    if plan == "iterative":
         return _iterative(df, m, group, weight, _dimension(df))
     # Mixed: small groups in Arrow tasks, the large ones iteratively.
     cap = config.group_max_rows(spark)

@@ -30,12 +30,17 @@ def collect_centers(centers: DataFrame, cap: int | None = None) -> list[tuple[in
     return [(int(r["center_rank"]), r["center_id"], [float(x) for x in r["center"]]) for r in rows]
 
 
-def _nearest_struct(features: Column, centers: list[tuple[int, object, list[float]]], by_distance: bool) -> Column:
+def id_literal(value: object) -> Column:
+    """A center id as a literal: integers are always bigint, whatever their size."""
+    return F.lit(value).cast("bigint") if isinstance(value, int) else F.lit(value)
+
+
+def _nearest_struct(features: str, centers: list[tuple[int, object, list[float]]], by_distance: bool) -> Column:
     options = []
     for rank, cid, c in centers:
         d2 = squared_distance_to_literal(features, c)
         key = F.sqrt(d2) if by_distance else d2
-        options.append(F.struct(key.alias("k"), F.lit(rank).alias("r"), d2.alias("d2"), F.lit(cid).alias("cid")))
+        options.append(F.struct(key.alias("k"), F.lit(rank).alias("r"), d2.alias("d2"), id_literal(cid).alias("cid")))
     return options[0] if len(options) == 1 else F.least(*options)
 
 
@@ -52,7 +57,7 @@ def assign_nearest(
     rows = centers if isinstance(centers, list) else collect_centers(centers)
     if not rows:
         raise ValueError("no centers to assign points to")
-    best = _nearest_struct(F.col("features"), rows, by_distance)
+    best = _nearest_struct("features", rows, by_distance)
     return (
         points.withColumn("_best", best)
         .withColumn("center_rank", F.col("_best.r"))
@@ -101,7 +106,7 @@ def center_distances(points: DataFrame, centers: DataFrame) -> DataFrame:
     rows = collect_centers(centers)
     per = F.array(
         *[
-            F.struct(F.lit(cid).alias("center_id"), squared_distance_to_literal(F.col("features"), c).alias("d2"))
+            F.struct(id_literal(cid).alias("center_id"), squared_distance_to_literal("features", c).alias("d2"))
             for _, cid, c in rows
         ]
     )
@@ -156,7 +161,7 @@ def assign_nearest_per_set(points: DataFrame, sets: dict[str, list], key: str =
     a short literal array), with no join and no shuffle.
     """
     options = [
-        F.struct(F.lit(name).alias("_k"), _nearest_struct(F.col("features"), rows, True).alias("_b"))
+        F.struct(F.lit(name).alias("_k"), _nearest_struct("features", rows, True).alias("_b"))
         for name, rows in sets.items()
     ]
     return points.withColumn("_s", F.explode(F.array(*options))).select(

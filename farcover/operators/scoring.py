@@ -55,8 +55,11 @@ def objective_by_key(assigned: DataFrame, key: Sequence[str], z: int | str) -> D
     zc = F.col(z) if isinstance(z, str) else F.lit(int(z))
     w = Window.partitionBy(*key).orderBy(F.col("dist").desc(), F.col("id").asc())
     if isinstance(z, str):
+        # A literal bound first lets Spark keep only the top rows of each key
+        # before the shuffle (WindowGroupLimit); the per-key z then trims them.
+        bound = assigned.agg(F.max(F.col(z))).collect()[0][0]
         ranked = assigned.withColumn("_rk", F.row_number().over(w))
-        top = ranked.filter(F.col("_rk") <= zc + 1)
+        top = ranked.filter(F.col("_rk") <= int(bound or 0) + 1).filter(F.col("_rk") <= zc + 1)
     else:
         top = assigned.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= int(z) + 1)
     obj = top.groupBy(*key).agg(F.min("dist").alias("objective"))

@@ -141,7 +141,7 @@ def cluster_summary(
         if params:
             scored = scored.join(points.select(*by, *params).dropDuplicates(by), on=by)
         out = scored.join(search, on=by, how="left")
-        return out.select(*by, *_summary_columns(k, z, num_shards))
+        return out.select(*[c for c in by if c not in SUMMARY_FIELDS], *_summary_columns(k, z, num_shards))
     scored = score_centers(points, centers, z)
     spark = points.sparkSession
     found = search.collect()
