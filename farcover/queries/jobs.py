@@ -25,6 +25,7 @@ from farcover.plans import kcenter as plans
 from farcover.queries.clustering import ALPHA, K, SEED, SHARDS, Z, _trips
 from farcover.queries.fixed_centers import objective_by_plan
 from farcover.sources import points as src
+from farcover.sources.files import committed
 from farcover.sources.tables import read_table
 
 CORESET_SCHEMA = "rank int, id bigint, features array<double>, weight bigint, shard int"
@@ -37,13 +38,6 @@ def _stable_dir(spark: SparkSession, job: str, *parts: object) -> str:
     return f"{config.output_root(spark)}/{job}/{key}"
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
-
-
 def assign_with_outliers(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     """Every point's nearest center and whether it is one of the z farthest (dist desc, id asc)."""
     spark = points.sparkSession
@@ -239,10 +233,10 @@ def restart_cluster_job(
     plans.validate_parameters(k, z, num_shards, alpha)
     root = _stable_dir(spark, "restart_cluster_job", tables_dir, k, z, num_shards, alpha, seed)
     summary_path = f"{root}/summary"
-    if _committed(spark, summary_path):
+    if committed(spark, summary_path):
         return spark.read.parquet(summary_path)
     points = _trips(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    missing = [s for s in range(num_shards) if not _committed(spark, f"{root}/coreset/shard={s}")]
+    missing = [s for s in range(num_shards) if not committed(spark, f"{root}/coreset/shard={s}")]
     if missing:
         shard = shard_of(point_hash(F.col("id"), seed), num_shards)
         todo = points.filter(shard.isin(missing))
