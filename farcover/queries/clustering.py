@@ -14,6 +14,7 @@ from farcover.operators.solver import solve_grouped
 from farcover.plans import kcenter as plans
 from farcover.sources import points as src
 from farcover.sources.tables import read_table
+from farcover.queries.points import TRIP_POINTS_SQL
 
 K, Z, SHARDS, ALPHA, SEED = 10, 100, 4, 2.0, 42
 
@@ -209,3 +210,23 @@ def fft_kcenter_baseline(spark: SparkSession, tables_dir: str, k: int = K, z: in
     o0 = scoring.objective(assigned, 0).select(F.col("objective").alias("objective_z0"))
     oz = scoring.objective(assigned, z).select(F.col("objective").alias("objective_z"))
     return scoring.one_row_join(o0, oz).select(F.lit(len(rows)).cast("int").alias("n_centers"), "objective_z0", "objective_z")
+
+
+# Reference SQL (DuckDB) for the shard assignment of trip points (L=4, seed 42).
+SHARD_POINTS_SQL = """
+WITH trip_pts AS ({trip_points}),
+hashed AS (SELECT id, ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 15))::BIGINT AS h FROM trip_pts)
+SELECT id, h, CAST(h % 4 AS INTEGER) AS shard,
+       row_number() OVER (PARTITION BY h % 4 ORDER BY h, id) - 1 AS shard_order
+FROM hashed
+"""
+
+SHARD_SIZES_SQL = """
+WITH shard_pts AS ({shard_points})
+SELECT CAST(s.shard AS INTEGER) AS shard, count(p.id) AS n
+FROM range(0, 4) s(shard) LEFT JOIN shard_pts p ON p.shard = s.shard
+GROUP BY s.shard
+"""
+
+SHARD_POINTS_SQL = SHARD_POINTS_SQL.format(trip_points=TRIP_POINTS_SQL)
+SHARD_SIZES_SQL = SHARD_SIZES_SQL.format(shard_points=SHARD_POINTS_SQL)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farcover.operators import cover, nearest, scoring
 from farcover.sources import points as src
 from farcover.sources.tables import read_table
+from farcover.queries.points import DEMAND_POINTS_SQL, TRIP_POINTS_SQL
 
 DEFAULT_PLAN = "plan_core"
 TIES_PLAN = "plan_ties"
@@ -198,3 +199,126 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return dec.select(
         "plan", F.posexplode("_v").alias("_i", "value")
     ).select("plan", ((F.col("_i") + 1) / F.lit(10.0)).alias("q"), "value")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the fixed-center jobs.
+# Distances add squared differences left to right, as the Spark expressions do.
+_TRIPS = f"trip_pts AS ({TRIP_POINTS_SQL})"
+_DEMAND = f"demand_pts AS ({DEMAND_POINTS_SQL})"
+
+
+def _pairs(points: str, plan_filter: str) -> str:
+    return f"""pairs AS (
+  SELECT p.*, d.plan, d.depot_id, d.plan_rank,
+         (p.features[1] - d.lat) * (p.features[1] - d.lat) + (p.features[2] - d.lon) * (p.features[2] - d.lon) AS d2
+  FROM {points} p CROSS JOIN (SELECT * FROM depots WHERE {plan_filter}) d
+), nearest AS (
+  SELECT *, sqrt(d2) AS dist FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY plan, id ORDER BY sqrt(d2), plan_rank) = 1
+)"""
+
+
+CENTER_DISTANCES_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_core'")}
+SELECT id, depot_id, d2, sqrt(d2) AS dist FROM pairs
+"""
+
+ASSIGN_NEAREST_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_ties'")}
+SELECT id, depot_id, plan_rank, dist FROM nearest
+"""
+
+CENTER_WEIGHTS_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_ties'")}
+SELECT d.depot_id, d.plan_rank, count(n.id) AS n
+FROM (SELECT * FROM depots WHERE plan = 'plan_ties') d LEFT JOIN nearest n USING (depot_id)
+GROUP BY d.depot_id, d.plan_rank
+"""
+
+DEMAND_CENTER_WEIGHTS_SQL = f"""
+WITH {_DEMAND}, {_pairs("demand_pts", "plan = 'plan_core'")}
+SELECT d.depot_id, d.plan_rank, count(n.id) AS n_cells, coalesce(sum(n.weight), 0.0) AS demand
+FROM (SELECT * FROM depots WHERE plan = 'plan_core') d LEFT JOIN nearest n USING (depot_id)
+GROUP BY d.depot_id, d.plan_rank
+"""
+
+FARTHEST_POINTS_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_core'")}
+SELECT CAST(row_number() OVER (ORDER BY dist DESC, id) - 1 AS INTEGER) AS rank, id, dist,
+       row_number() OVER (ORDER BY dist DESC, id) - 1 < 100 AS is_outlier
+FROM nearest ORDER BY dist DESC, id LIMIT 101
+"""
+
+OBJECTIVE_FIXED_CENTERS_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_core'")}
+SELECT (SELECT count(*) FROM trip_pts) AS n, 100 AS z,
+       (SELECT min(dist) FROM (SELECT dist FROM nearest ORDER BY dist DESC LIMIT 101)) AS objective
+"""
+
+OBJECTIVE_BY_PLAN_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "true")},
+ranked AS (SELECT plan, dist, row_number() OVER (PARTITION BY plan ORDER BY dist DESC, id) AS rk FROM nearest)
+SELECT d.plan, CAST(count(*) AS INTEGER) AS n_centers,
+       (SELECT min(dist) FROM ranked r WHERE r.plan = d.plan AND r.rk <= 101) AS objective
+FROM depots d GROUP BY d.plan
+"""
+
+OBJECTIVE_Z_SWEEP_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_core'")},
+ranked AS (SELECT dist, row_number() OVER (ORDER BY dist DESC, id) - 1 AS rk FROM nearest)
+SELECT CAST(z AS INTEGER) AS z, (SELECT min(dist) FROM ranked WHERE rk <= z) AS objective
+FROM range(0, 201) t(z)
+"""
+
+UNCOVERED_DEMAND_SQL = f"""
+WITH {_DEMAND}, {_pairs("demand_pts", "plan = 'plan_core'")}
+SELECT id, weight, dist FROM nearest WHERE dist > 0.02
+"""
+
+RESIDUAL_WEIGHT_BY_PLAN_SQL = f"""
+WITH {_DEMAND}, {_pairs("demand_pts", "true")}
+SELECT plan,
+       coalesce(sum(CASE WHEN dist <= 0.02 THEN weight ELSE 0.0 END), 0.0) AS covered_weight,
+       coalesce(sum(CASE WHEN dist > 0.02 THEN weight ELSE 0.0 END), 0.0) AS residual_weight,
+       count(CASE WHEN dist > 0.02 THEN 1 END) AS n_uncovered
+FROM nearest GROUP BY plan
+"""
+
+CLUSTER_EXTENTS_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_core'")},
+marked AS (SELECT *, row_number() OVER (ORDER BY dist DESC, id) <= 100 AS is_out FROM nearest)
+SELECT d.depot_id,
+       count(CASE WHEN NOT m.is_out THEN 1 END) AS n,
+       max(CASE WHEN NOT m.is_out THEN m.dist END) AS max_dist,
+       avg(CASE WHEN NOT m.is_out THEN m.dist END) AS mean_dist,
+       count(CASE WHEN m.is_out THEN 1 END) AS n_outliers
+FROM (SELECT * FROM depots WHERE plan = 'plan_core') d LEFT JOIN marked m USING (depot_id)
+GROUP BY d.depot_id
+"""
+
+DISTANCE_HISTOGRAM_SQL = f"""
+WITH {_TRIPS}, {_pairs("trip_pts", "plan = 'plan_core'")},
+b AS (SELECT CAST(floor(dist / CAST(0.005 AS DOUBLE)) AS BIGINT) AS bucket, count(*) AS n FROM nearest GROUP BY 1)
+SELECT bucket, bucket * CAST(0.005 AS DOUBLE) AS lower, n, sum(n) OVER (ORDER BY bucket) AS cum_n FROM b
+"""
+
+CENTER_SEPARATION_SQL = """
+SELECT a.plan, a.depot_id AS depot_a, b.depot_id AS depot_b,
+       sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)) AS dist
+FROM depots a JOIN depots b ON a.plan = b.plan AND a.plan_rank < b.plan_rank
+"""
+
+BALL_WEIGHTS_SQL = f"""
+WITH {_DEMAND}
+SELECT a.id, sum(b.weight) AS ball_weight, count(*) AS n_in_ball
+FROM demand_pts a JOIN demand_pts b
+  ON sqrt((a.features[1] - b.features[1]) * (a.features[1] - b.features[1])
+        + (a.features[2] - b.features[2]) * (a.features[2] - b.features[2])) < 0.01
+GROUP BY a.id
+"""
+
+DENSEST_POINT_SQL = f"""
+WITH {_DEMAND}, balls AS ({BALL_WEIGHTS_SQL.replace("WITH " + _DEMAND, "")})
+SELECT b.id, p.features, b.ball_weight FROM balls b JOIN demand_pts p USING (id)
+ORDER BY round(b.ball_weight, 6) DESC, b.id LIMIT 1
+"""

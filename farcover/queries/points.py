@@ -168,3 +168,58 @@ def write_points_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     if bad:
         raise ValueError(f"written point line does not read back: {bad[0]['line']!r}")
     return parsed.select(F.col("_values").alias("features"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the point sets.
+LATEST_TRIPS_SQL = """
+SELECT * FROM trips
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_ts DESC) = 1
+"""
+
+TRIP_POINTS_SQL = f"""
+SELECT trip_id AS id, [pickup_lat, pickup_lon] AS features, base_code, pickup_ts
+FROM ({LATEST_TRIPS_SQL})
+WHERE pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL AND isfinite(pickup_lat) AND isfinite(pickup_lon)
+"""
+
+TRIPS_QUARANTINE_SQL = f"""
+SELECT trip_id, received_ts,
+       CASE WHEN pickup_lat IS NULL OR pickup_lon IS NULL THEN 'missing_position' ELSE 'non_finite' END AS reason
+FROM ({LATEST_TRIPS_SQL})
+WHERE pickup_lat IS NULL OR pickup_lon IS NULL OR NOT isfinite(pickup_lat) OR NOT isfinite(pickup_lon)
+"""
+
+DEMAND_POINTS_SQL = """
+SELECT cell_id AS id, [lat, lon] AS features, demand AS weight, district
+FROM demand_cells
+WHERE demand IS NOT NULL AND isfinite(lat) AND isfinite(lon)
+"""
+
+EVENTS_POINTS_SQL = """
+SELECT event_id AS id, [CAST(hour(ts) * 60 + minute(ts) AS DOUBLE), CAST(value AS DOUBLE)] AS features, event_type
+FROM events
+WHERE ts IS NOT NULL AND value IS NOT NULL
+"""
+
+LINEITEM_WEIGHTED_POINTS_SQL = """
+SELECT [CAST(l_quantity AS DOUBLE), CAST(l_discount AS DOUBLE)] AS features, count(*) AS weight
+FROM lineitem
+WHERE l_quantity IS NOT NULL AND l_discount IS NOT NULL
+  AND isfinite(CAST(l_quantity AS DOUBLE)) AND isfinite(CAST(l_discount AS DOUBLE))
+GROUP BY 1
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH per_trip AS (
+  SELECT trip_id, count(*) AS n_rows, count(DISTINCT received_ts) AS n_versions,
+         arg_min([pickup_lat, pickup_lon], received_ts) AS first_pos,
+         arg_max([pickup_lat, pickup_lon], received_ts) AS last_pos
+  FROM trips GROUP BY trip_id
+), whole AS (
+  SELECT trip_id, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM trips) GROUP BY trip_id
+)
+SELECT p.trip_id, p.n_rows, p.n_versions, p.n_rows - w.n_distinct AS n_exact_repeats,
+       NOT (p.first_pos[1] IS NOT DISTINCT FROM p.last_pos[1] AND p.first_pos[2] IS NOT DISTINCT FROM p.last_pos[2]) AS position_changed
+FROM per_trip p JOIN whole w USING (trip_id)
+WHERE p.n_rows > 1
+"""
