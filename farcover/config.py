@@ -85,3 +85,36 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so reruns never collide."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes the farcover package importable by Python workers that run its Arrow stages.
+
+    When the shared checkpoint folder is a plain path, the package is zipped
+    there once per session and added with ``addPyFile``; on other stores ship
+    the package with ``--py-files`` instead.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    folder = checkpoint_dir(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        return
+    folder = folder[len("file:"):] if folder.startswith("file:") else folder
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(folder, f"farcover-package-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)

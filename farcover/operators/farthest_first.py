@@ -54,6 +54,7 @@ def _pick_schema(df: DataFrame, group: Sequence[str], weight_type: T.DataType |
 
 
 def _grouped(df: DataFrame, m: int | str, group: list[str], weight: str | None, weight_type) -> DataFrame:
+    config.ship_package(df.sparkSession)
     schema = _pick_schema(df, group, weight_type)
     arrow_schema = pa.schema(
         [pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields]

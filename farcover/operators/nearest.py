@@ -155,20 +155,26 @@ def collect_center_sets(centers: DataFrame, key: str) -> dict[str, list[tuple[in
 
 
 def assign_nearest_per_set(points: DataFrame, sets: dict[str, list], key: str = "plan") -> DataFrame:
-    """Every point against every small center set at once: one row per (point, set).
+    """Every point against every small center set: one row per (point, set).
 
-    The sets are inlined, so this is a single scan of the points (one explode of
-    a short literal array), with no join and no shuffle.
+    Each set is inlined into its own projection of the points, and the
+    projections are unioned; the sets stay separate so each generated method
+    stays small, while Spark reuses the points' shared shuffle for all of them.
     """
-    options = [
-        F.struct(F.lit(name).alias("_k"), _nearest_struct("features", rows, True).alias("_b"))
-        for name, rows in sets.items()
-    ]
-    return points.withColumn("_s", F.explode(F.array(*options))).select(
-        *points.columns,
-        F.col("_s._k").alias(key),
-        F.col("_s._b.r").alias("center_rank"),
-        F.col("_s._b.cid").alias("center_id"),
-        F.col("_s._b.d2").alias("d2"),
-        F.sqrt(F.col("_s._b.d2")).alias("dist"),
-    )
+    parts = []
+    for name, rows in sets.items():
+        best = _nearest_struct("features", rows, True)
+        parts.append(
+            points.withColumn("_b", best).select(
+                *points.columns,
+                F.lit(name).alias(key),
+                F.col("_b.r").alias("center_rank"),
+                F.col("_b.cid").alias("center_id"),
+                F.col("_b.d2").alias("d2"),
+                F.sqrt(F.col("_b.d2")).alias("dist"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

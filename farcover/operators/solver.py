@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farcover import config
 from farcover.operators import _arrow, kernels
 
 _CENTERS = "centers"
@@ -109,6 +110,7 @@ def solve_grouped(
     success; ``picks``: by..., guess, r, center_rank, center_id, ball_weight,
     removed_weight, residual_weight.
     """
+    config.ship_package(weighted.sparkSession)
     by = list(by)
     params = [p for p in (k, z, alpha) if isinstance(p, str)]
     needed = list(dict.fromkeys(by + ["id", "features", "weight"] + list(order) + params))

@@ -90,6 +90,7 @@ def initial_radius(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z)
         return pa.table({"n_used": pa.array([X.shape[0]], pa.int32()), "r_init": pa.array([r], pa.float64())})
 
     # At most k+z+1 rows, so one small Arrow group.
+    config.ship_package(spark)
     out = first.withColumn("_g", F.lit(0)).groupBy("_g").applyInArrow(run, "n_used int, r_init double")
     empty = spark.createDataFrame([(0, 0.0)], "n_used int, r_init double")
     return out.unionByName(empty).orderBy(F.col("n_used").desc()).limit(1)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from farcover import config
 from farcover.functions.distance import is_finite
 from farcover.operators import nearest
 
@@ -141,6 +142,7 @@ def _version_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) ->
 
 def version_changes(stream: DataFrame, centers: list) -> DataFrame:
     """Streaming change log of each trip's current nearest depot (see :func:`_version_changes`)."""
+    config.ship_package(stream.sparkSession)
     assigned = with_nearest_depot(stream, centers).select("trip_id", "received_ts", "pickup_ts", "depot_id", "dist", "usable")
     return assigned.groupBy("trip_id").applyInPandasWithState(
         _version_changes, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -191,6 +193,7 @@ def _first_usable(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 def outlier_alerts(stream: DataFrame, centers: list, radius: float, out_dir: str) -> str:
     """Writes one row per trip decided by its first usable delivery; alerts are those farther than radius."""
+    config.ship_package(stream.sparkSession)
     assigned = with_nearest_depot(stream, centers).filter(F.col("usable"))
     decided = assigned.select("trip_id", "received_ts", "dist", (F.col("dist") > F.lit(radius)).alias("alert"))
     out = decided.groupBy("trip_id").applyInPandasWithState(
