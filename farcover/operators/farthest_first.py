@@ -163,7 +163,7 @@ def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None
     if single and not first:
         return _empty_picks(df, group, weight)
     first_df = first_df.withColumn("rank", F.lit(0)).withColumn("d2", F.lit(None).cast("double"))
-    first_df = first_df.persist(StorageLevel.MEMORY_AND_DISK)
+    first_df = first_df.checkpoint(eager=True)
     picks.append(first_df)
 
     def dist_to(pf: Column | list[float]) -> Column:
@@ -197,9 +197,10 @@ def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None
             if isinstance(m, str):
                 active = active.filter(F.lit(rank) < F.col("_m"))
             pick = _best_per_group(active, gcols, F.col("_d2"), True, n_groups, bcast).withColumnRenamed("_p", "d2")
-            pick = pick.withColumn("rank", F.lit(rank)).persist(StorageLevel.MEMORY_AND_DISK)
-            if pick.count() == 0:
-                pick.unpersist()
+            # The picks (one row per group) are checkpointed so the next state's
+            # plan refers to them as a leaf, not to the state they came from.
+            pick = pick.withColumn("rank", F.lit(rank)).checkpoint(eager=True)
+            if pick.isEmpty():
                 break
             side = pick.select(*gcols, F.col("features").alias("_pf"))
             side = F.broadcast(side) if n_groups <= bcast else side
