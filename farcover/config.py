@@ -66,6 +66,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # In local mode the machine's own disk is the shared folder; on a
+        # cluster the folder must be named in spark.checkpoint.dir.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farcover-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative plans and job outputs need a "
