@@ -25,6 +25,11 @@ BROADCAST_MAX_ROWS_DEFAULT = 200_000
 LITERAL_CENTERS_MAX_CONF = "farcover.literalCenters.maxRows"
 LITERAL_CENTERS_MAX_DEFAULT = 4096
 
+# Candidates a whole-table farthest-first pass collects to keep picking on the
+# driver (rows of id and features; the picks stay exact whatever the value).
+FARTHEST_FIRST_CANDIDATES_CONF = "farcover.farthestFirst.candidates"
+FARTHEST_FIRST_CANDIDATES_DEFAULT = 1024
+
 # Where jobs write their result tables when no path is given.
 OUTPUT_DIR_CONF = "farcover.output.dir"
 
@@ -54,6 +59,10 @@ def literal_centers_max(spark: SparkSession) -> int:
     return _int_conf(spark, LITERAL_CENTERS_MAX_CONF, LITERAL_CENTERS_MAX_DEFAULT)
 
 
+def farthest_first_candidates(spark: SparkSession) -> int:
+    return max(1, _int_conf(spark, FARTHEST_FIRST_CANDIDATES_CONF, FARTHEST_FIRST_CANDIDATES_DEFAULT))
+
+
 def checkpoint_every(spark: SparkSession) -> int:
     return max(1, _int_conf(spark, CHECKPOINT_EVERY_CONF, CHECKPOINT_EVERY_DEFAULT))
 

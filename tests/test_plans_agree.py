@@ -55,3 +55,22 @@ def test_large_keys_solve_like_small_ones(spark, small_limits):
         return sorted((r["key"], r["center_rank"], r["center_id"], round(r["r_final"], 12), r["n_guesses"]) for r in rs)
 
     assert rows(mixed) == rows(grouped)
+
+
+@pytest.mark.parametrize("candidates", ["1", "5", "64"])
+def test_whole_table_farthest_first_is_exact_with_few_candidates(spark, candidates):
+    from farcover.operators.farthest_first import farthest_first_picks
+
+    # Made-up points with repeated positions, so ties and zero distances occur.
+    pts = keyed_points(spark).union(keyed_points(spark).limit(50).withColumn("id", F.col("id") + 1000))
+    grouped = farthest_first_picks(pts.withColumn("g", F.lit(1)), 40, ["g"], weight="_count", plan="grouped").collect()
+    spark.conf.set(config.FARTHEST_FIRST_CANDIDATES_CONF, candidates)
+    try:
+        whole = farthest_first_picks(pts, 40, weight="_count").collect()
+    finally:
+        spark.conf.unset(config.FARTHEST_FIRST_CANDIDATES_CONF)
+
+    def rows(rs):
+        return sorted((r["rank"], r["id"], r["d2"], r["weight"]) for r in rs)
+
+    assert rows(whole) == rows(grouped)
