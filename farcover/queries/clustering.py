@@ -12,6 +12,7 @@ from farcover.operators import coreset as coreset_ops
 from farcover.operators import farthest_first as ff
 from farcover.operators.solver import solve_grouped
 from farcover.plans import kcenter as plans
+from farcover.queries._results import persisted_result
 from farcover.sources import points as src
 from farcover.sources.tables import read_table
 from farcover.queries.points import TRIP_POINTS_SQL
@@ -118,35 +119,46 @@ def kcenter_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary row of the two-round solution on trip points, written to a results table."""
-    row = plans.cluster_summary(_trips(spark, tables_dir), K, Z, SHARDS, ALPHA, SEED)
-    out = config.new_output_dir(spark, "cluster_summary")
-    row.write.parquet(out)
-    return spark.read.parquet(out)
+    return persisted_result(
+        spark, "cluster_summary", _trips(spark, tables_dir), lambda p: plans.cluster_summary(p, K, Z, SHARDS, ALPHA, SEED)
+    )
 
 
 def pickup_clusters_by_base(spark: SparkSession, tables_dir: str, k: int = 3, z: int = 10, num_shards: int = 2) -> DataFrame:
     """The two-round solution per dispatch base: one row per base and center."""
-    points = _trips(spark, tables_dir)
-    centers = plans.kcenter_outliers(points, k, z, num_shards, ALPHA, SEED, by=["base_code"]).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = plans.score_centers(points, centers, z, ["base_code"])
-    return centers.join(scored, "base_code").select(
-        "base_code", "center_rank", "center_id", "center", "r_init", "r_final", "n_guesses", "n", "objective"
-    )
+    def run(points: DataFrame) -> DataFrame:
+        centers = plans.kcenter_outliers(points, k, z, num_shards, ALPHA, SEED, by=["base_code"]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        scored = plans.score_centers(points, centers, z, ["base_code"])
+        return centers.join(scored, "base_code").select(
+            "base_code", "center_rank", "center_id", "center", "r_init", "r_final", "n_guesses", "n", "objective"
+        )
+
+    return persisted_result(spark, "pickup_clusters_by_base", _trips(spark, tables_dir), run)
 
 
 def events_kcenter_summary(spark: SparkSession, tables_dir: str, k: int = 10, z: int = 100) -> DataFrame:
     """Which k events best represent (minute of day, value), allowing z anomalies, and their radius."""
-    return plans.cluster_summary(_events(spark, tables_dir), k, z, 4, ALPHA, SEED)
+    return persisted_result(
+        spark, "events_kcenter_summary", _events(spark, tables_dir), lambda p: plans.cluster_summary(p, k, z, 4, ALPHA, SEED)
+    )
 
 
 def events_kcenter_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The events summary computed for each event type alone."""
-    return plans.cluster_summary(_events(spark, tables_dir), 3, 10, 2, ALPHA, SEED, by=["event_type"])
+    return persisted_result(
+        spark, "events_kcenter_by_type", _events(spark, tables_dir),
+        lambda p: plans.cluster_summary(p, 3, 10, 2, ALPHA, SEED, by=["event_type"]),
+    )
 
 
 def vector_kcenter_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two-round summary for each feature-vector collection, in its own dimension."""
-    return plans.cluster_summary(_vectors(spark, tables_dir), 5, 20, 2, ALPHA, SEED, by=["collection"])
+    return persisted_result(
+        spark, "vector_kcenter_by_collection", _vectors(spark, tables_dir),
+        lambda p: plans.cluster_summary(p, 5, 20, 2, ALPHA, SEED, by=["collection"]),
+    )
 
 
 def lineitem_weighted_kcenter(spark: SparkSession, tables_dir: str, k: int = 5, z: float = 100, alpha: float = ALPHA) -> DataFrame:

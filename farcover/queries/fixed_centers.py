@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farcover.operators import cover, nearest, scoring
 from farcover.sources import points as src
 from farcover.sources.tables import read_table
+from farcover.queries._results import persisted_result
 from farcover.queries.points import DEMAND_POINTS_SQL, TRIP_POINTS_SQL
 
 DEFAULT_PLAN = "plan_core"
@@ -81,10 +82,14 @@ def _per_plan(spark: SparkSession, tables_dir: str, points: DataFrame) -> tuple[
 
 def objective_by_plan(spark: SparkSession, tables_dir: str, z: int = 100) -> DataFrame:
     """Every depot plan's objective on trip points with z outliers."""
-    per, sets = _per_plan(spark, tables_dir, _trips(spark, tables_dir))
-    scored = scoring.objective_by_key(per, ["plan"], z)
-    sizes = spark.createDataFrame([(p, len(rows)) for p, rows in sets.items()], "plan string, n_centers int")
-    return sizes.join(scored, "plan", "left").select("plan", "n_centers", "objective")
+    def run(points: DataFrame) -> DataFrame:
+        per, sets = _per_plan(spark, tables_dir, points)
+        scored = scoring.objective_by_key(per, ["plan"], z)
+        sizes = spark.createDataFrame([(p, len(rows)) for p, rows in sets.items()], "plan string, n_centers int")
+        return sizes.join(scored, "plan", "left").select("plan", "n_centers", "objective")
+
+    # Every plan reads the same cleaned points.
+    return persisted_result(spark, "objective_by_plan", _trips(spark, tables_dir), run)
 
 
 def objective_z_sweep(spark: SparkSession, tables_dir: str, max_z: int = 200, plan: str = DEFAULT_PLAN) -> DataFrame:
@@ -193,12 +198,16 @@ def approx_objective(spark: SparkSession, tables_dir: str, plan: str = DEFAULT_P
 
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate deciles of nearest-depot distance of trip points for every plan."""
-    per, _ = _per_plan(spark, tables_dir, _trips(spark, tables_dir))
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
-    dec = per.groupBy("plan").agg(F.percentile_approx("dist", qs, 10000).alias("_v"))
-    return dec.select(
-        "plan", F.posexplode("_v").alias("_i", "value")
-    ).select("plan", ((F.col("_i") + 1) / F.lit(10.0)).alias("q"), "value")
+
+    def run(points: DataFrame) -> DataFrame:
+        per, _ = _per_plan(spark, tables_dir, points)
+        dec = per.groupBy("plan").agg(F.percentile_approx("dist", qs, 10000).alias("_v"))
+        return dec.select("plan", F.posexplode("_v").alias("_i", "value")).select(
+            "plan", ((F.col("_i") + 1) / F.lit(10.0)).alias("q"), "value"
+        )
+
+    return persisted_result(spark, "approx_distance_quantiles", _trips(spark, tables_dir), run)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the fixed-center jobs.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcover.plans import kcenter as plans
+from farcover.queries._results import persisted_result
 from farcover.queries.clustering import ALPHA, K, SEED, SHARDS, Z, _trips
 
 
@@ -21,18 +22,26 @@ def _repeat(points: DataFrame, name: str, values: list[int], type_name: str) ->
 
 def k_sweep(spark: SparkSession, tables_dir: str, k_max: int = 20, z: int = Z) -> DataFrame:
     """The trip cluster summary for every k from 1 to k_max."""
-    points = _repeat(_trips(spark, tables_dir), "k", list(range(1, k_max + 1)), "int")
-    return plans.cluster_summary(points, "k", z, SHARDS, ALPHA, SEED, by=["k"])
+    def run(points: DataFrame) -> DataFrame:
+        runs = _repeat(points, "k", list(range(1, k_max + 1)), "int")
+        return plans.cluster_summary(runs, "k", z, SHARDS, ALPHA, SEED, by=["k"])
+
+    return persisted_result(spark, "k_sweep", _trips(spark, tables_dir), run)
 
 
 def seed_stability(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
     """The trip cluster summary for every hash seed."""
-    points = _repeat(_trips(spark, tables_dir), "seed", list(seeds), "bigint")
-    out = plans.cluster_summary(points, K, Z, SHARDS, ALPHA, "seed", by=["seed"])
-    return out.select("seed", *plans.SUMMARY_FIELDS)
+    def run(points: DataFrame) -> DataFrame:
+        runs = _repeat(points, "seed", list(seeds), "bigint")
+        return plans.cluster_summary(runs, K, Z, SHARDS, ALPHA, "seed", by=["seed"]).select("seed", *plans.SUMMARY_FIELDS)
+
+    return persisted_result(spark, "seed_stability", _trips(spark, tables_dir), run)
 
 
 def shard_count_sweep(spark: SparkSession, tables_dir: str, shard_counts: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
     """The trip cluster summary for every shard count L."""
-    points = _repeat(_trips(spark, tables_dir), "num_shards", list(shard_counts), "int")
-    return plans.cluster_summary(points, K, Z, "num_shards", ALPHA, SEED, by=["num_shards"])
+    def run(points: DataFrame) -> DataFrame:
+        runs = _repeat(points, "num_shards", list(shard_counts), "int")
+        return plans.cluster_summary(runs, K, Z, "num_shards", ALPHA, SEED, by=["num_shards"])
+
+    return persisted_result(spark, "shard_count_sweep", _trips(spark, tables_dir), run)
