@@ -223,3 +223,69 @@ SELECT p.trip_id, p.n_rows, p.n_versions, p.n_rows - w.n_distinct AS n_exact_rep
 FROM per_trip p JOIN whole w USING (trip_id)
 WHERE p.n_rows > 1
 """
+
+
+# Reference SQL for the point-file lines: fields trimmed of spaces, tabs and
+# carriage returns; the number and non-finite patterns are those of the parser.
+_CLASSIFIED_LINES = r"""
+WITH f AS (
+  SELECT file_path, line_no, line, split_part(file_path, '/', 1) AS dataset,
+         list_transform(string_split(line, ','), lambda x: trim(x, ' ' || chr(9) || chr(13))) AS fields
+  FROM point_lines
+), c AS (
+  SELECT *, regexp_full_match(line, '\s*') AS blank,
+         list_bool_or(list_transform(fields, lambda x: regexp_full_match(x, '(?i)[+-]?(nan|inf|infinity)'))) AS any_nf,
+         list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))) AS all_num,
+         len(fields) AS nf
+  FROM f
+), v AS (
+  SELECT *, CASE WHEN all_num AND NOT blank THEN list_transform(fields, lambda x: TRY_CAST(x AS DOUBLE)) END AS vals FROM c
+), s AS (
+  SELECT *, CASE WHEN blank THEN 'blank'
+                 WHEN any_nf OR coalesce(list_bool_or(list_transform(vals, lambda x: x IS NULL OR NOT isfinite(x))), false) THEN 'non_finite'
+                 WHEN NOT all_num THEN 'non_numeric' END AS status
+  FROM v
+), dims AS (
+  SELECT dataset, nf AS dimension FROM (
+    SELECT dataset, nf, count(*) AS cnt FROM s WHERE status IS NULL GROUP BY dataset, nf
+  ) QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY cnt DESC, nf) = 1
+), classified AS (
+  SELECT s.*, d.dimension,
+         coalesce(s.status, CASE WHEN s.nf <> d.dimension THEN 'wrong_dimension' END) AS reason
+  FROM s LEFT JOIN dims d USING (dataset)
+)
+"""
+
+PARSE_POINT_LINES_SQL = _CLASSIFIED_LINES + """
+SELECT file_path, line_no, file_path || ':' || CAST(line_no AS VARCHAR) AS point_id, dataset, vals AS features
+FROM classified WHERE reason IS NULL
+"""
+
+QUARANTINE_POINT_LINES_SQL = _CLASSIFIED_LINES + """
+SELECT file_path, line_no, line, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+POINT_FILE_PROFILE_SQL = _CLASSIFIED_LINES + """
+SELECT file_path, any_value(dataset) AS dataset, CAST(any_value(dimension) AS INTEGER) AS dimension,
+       count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS n_valid,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+       count(*) FILTER (WHERE reason = 'non_finite') AS n_non_finite,
+       count(*) FILTER (WHERE reason = 'non_numeric') AS n_non_numeric,
+       count(*) FILTER (WHERE reason = 'wrong_dimension') AS n_wrong_dimension,
+       count(DISTINCT CASE WHEN reason IS NULL THEN list_transform(vals, lambda x: x + 0.0) END) AS n_distinct_points
+FROM classified GROUP BY file_path
+"""
+
+VECTOR_POINTS_SQL = """
+WITH dims AS (
+  SELECT collection, n AS dimension FROM (
+    SELECT collection, len(features) AS n, count(*) AS cnt FROM feature_vectors
+    WHERE features IS NOT NULL AND len(features) > 0 GROUP BY collection, len(features)
+  ) QUALIFY row_number() OVER (PARTITION BY collection ORDER BY cnt DESC, n) = 1
+)
+SELECT v.vector_id AS id, v.collection, v.features
+FROM feature_vectors v JOIN dims d USING (collection)
+WHERE v.features IS NOT NULL AND len(v.features) = d.dimension
+  AND list_bool_and(list_transform(v.features, lambda x: x IS NOT NULL AND isfinite(x)))
+"""

@@ -14,6 +14,10 @@ CASES = {
     "events_points": (points.events_points, points.EVENTS_POINTS_SQL),
     "lineitem_weighted_points": (points.lineitem_weighted_points, points.LINEITEM_WEIGHTED_POINTS_SQL),
     "duplicate_delivery_report": (points.duplicate_delivery_report, points.DUPLICATE_DELIVERY_REPORT_SQL),
+    "parse_point_lines": (points.parse_point_lines, points.PARSE_POINT_LINES_SQL),
+    "quarantine_point_lines": (points.quarantine_point_lines, points.QUARANTINE_POINT_LINES_SQL),
+    "point_file_profile": (points.point_file_profile, points.POINT_FILE_PROFILE_SQL),
+    "vector_points": (points.vector_points, points.VECTOR_POINTS_SQL),
     "shard_points": (clustering.shard_points, clustering.SHARD_POINTS_SQL),
     "shard_sizes": (clustering.shard_sizes, clustering.SHARD_SIZES_SQL),
     "center_distances": (fixed_centers.center_distances, fixed_centers.CENTER_DISTANCES_SQL),
