@@ -289,3 +289,22 @@ FROM feature_vectors v JOIN dims d USING (collection)
 WHERE v.features IS NOT NULL AND len(v.features) = d.dimension
   AND list_bool_and(list_transform(v.features, lambda x: x IS NOT NULL AND isfinite(x)))
 """
+
+TRIPS_CURRENT_UPSERT_SQL = LATEST_TRIPS_SQL
+
+COUNT_POINTS_SQL = f"""
+WITH parsed AS ({PARSE_POINT_LINES_SQL}),
+vectors AS ({VECTOR_POINTS_SQL}),
+line_sets AS (SELECT DISTINCT 'points/' || split_part(file_path, '/', 1) AS dataset FROM point_lines),
+vec_sets AS (SELECT DISTINCT 'vectors/' || collection AS dataset FROM feature_vectors),
+counts AS (
+  SELECT 'points/' || dataset AS dataset, count(*) AS n FROM parsed GROUP BY 1
+  UNION ALL SELECT 'vectors/' || collection, count(*) FROM vectors GROUP BY 1
+)
+SELECT 'trips' AS dataset, count(*) AS n, CAST(count(*) AS DOUBLE) AS total_weight FROM ({TRIP_POINTS_SQL})
+UNION ALL
+SELECT 'demand_cells', count(*), coalesce(sum(weight), 0.0) FROM ({DEMAND_POINTS_SQL})
+UNION ALL
+SELECT s.dataset, coalesce(c.n, 0), CAST(coalesce(c.n, 0) AS DOUBLE)
+FROM (SELECT * FROM line_sets UNION ALL SELECT * FROM vec_sets) s LEFT JOIN counts c USING (dataset)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farcover import config
 from farcover.operators import nearest
+from farcover.queries.fixed_centers import _pairs
 from farcover.plans import kcenter as plans
 from farcover.sources.tables import read_table
 from farcover.streaming import batches, trips
@@ -61,3 +62,32 @@ def stream_coreset_maintenance(spark: SparkSession, tables_dir: str, k: int = 10
     out = config.new_output_dir(spark, "stream_coreset_maintenance")
     root = batches.coreset_maintenance_stream(_stream(spark, tables_dir), out, k, z, num_shards, 2.0, 42)
     return batches.latest_centers(spark, root)
+
+
+# Reference SQL (DuckDB) for what each stream holds once the whole table has arrived.
+_USABLE = "pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL AND isfinite(pickup_lat) AND isfinite(pickup_lon)"
+_LATEST = f"""latest AS (
+  SELECT trip_id AS id, received_ts, pickup_ts, [pickup_lat, pickup_lon] AS features FROM (
+    SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_ts DESC) = 1
+  ) WHERE {_USABLE}
+)"""
+
+STREAM_NEAREST_DEPOT_SQL = f"""
+WITH {_LATEST}, {_pairs("latest", "plan = 'plan_core'")}
+SELECT id, received_ts, depot_id, dist FROM nearest
+"""
+
+STREAM_DEPOT_HOURLY_COUNTS_SQL = f"""
+WITH {_LATEST}, {_pairs("latest", "plan = 'plan_core'")}
+SELECT date_trunc('hour', pickup_ts) AS window_start, depot_id, count(DISTINCT id) AS n
+FROM nearest GROUP BY 1, 2
+"""
+
+STREAM_OUTLIER_ALERTS_SQL = f"""
+WITH first_usable AS (
+  SELECT trip_id AS id, received_ts, [pickup_lat, pickup_lon] AS features FROM trips
+  WHERE {_USABLE}
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_ts) = 1
+), {_pairs("first_usable", "plan = 'plan_core'")}
+SELECT id AS trip_id, received_ts, dist FROM nearest WHERE dist > 0.05
+"""

@@ -58,7 +58,7 @@ def normalise(value):
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, float):
-        return round(value, 9)
+        return "NaN" if value != value else round(value, 9)
     return value
 
 

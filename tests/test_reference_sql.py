@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farcover.queries import clustering, fixed_centers, points
+from farcover.queries import clustering, fixed_centers, points, streams
 from tests.conftest import duck, same_rows
 
 CASES = {
@@ -18,6 +18,11 @@ CASES = {
     "quarantine_point_lines": (points.quarantine_point_lines, points.QUARANTINE_POINT_LINES_SQL),
     "point_file_profile": (points.point_file_profile, points.POINT_FILE_PROFILE_SQL),
     "vector_points": (points.vector_points, points.VECTOR_POINTS_SQL),
+    "count_points": (points.count_points, points.COUNT_POINTS_SQL),
+    "trips_current_upsert": (points.trips_current_upsert, points.TRIPS_CURRENT_UPSERT_SQL),
+    "stream_nearest_depot": (streams.stream_nearest_depot, streams.STREAM_NEAREST_DEPOT_SQL),
+    "stream_depot_hourly_counts": (streams.stream_depot_hourly_counts, streams.STREAM_DEPOT_HOURLY_COUNTS_SQL),
+    "stream_outlier_alerts": (streams.stream_outlier_alerts, streams.STREAM_OUTLIER_ALERTS_SQL),
     "shard_points": (clustering.shard_points, clustering.SHARD_POINTS_SQL),
     "shard_sizes": (clustering.shard_sizes, clustering.SHARD_SIZES_SQL),
     "center_distances": (fixed_centers.center_distances, fixed_centers.CENTER_DISTANCES_SQL),
