@@ -32,15 +32,15 @@ def _centers(spark: SparkSession, tables_dir: str, plan: str) -> list:
 def stream_nearest_depot(spark: SparkSession, tables_dir: str, plan: str = DEFAULT_PLAN) -> DataFrame:
     """Every ride's current nearest depot, kept up to date as deliveries and corrections arrive."""
     out = config.new_output_dir(spark, "stream_nearest_depot")
-    path = trips.write_change_log(_stream(spark, tables_dir), _centers(spark, tables_dir, plan), out)
-    return trips.current_nearest_depot(spark.read.parquet(path))
+    path = trips.write_latest_versions(_stream(spark, tables_dir), _centers(spark, tables_dir, plan), out)
+    return trips.nearest_depot_from_versions(spark.read.parquet(path))
 
 
 def stream_depot_hourly_counts(spark: SparkSession, tables_dir: str, plan: str = DEFAULT_PLAN) -> DataFrame:
     """Rides per pickup hour and nearest depot; corrections move a ride, redeliveries never add one."""
     out = config.new_output_dir(spark, "stream_depot_hourly_counts")
-    path = trips.write_change_log(_stream(spark, tables_dir), _centers(spark, tables_dir, plan), out)
-    return trips.hourly_depot_counts(spark.read.parquet(path))
+    path = trips.write_latest_versions(_stream(spark, tables_dir), _centers(spark, tables_dir, plan), out)
+    return trips.hourly_counts_from_versions(spark.read.parquet(path))
 
 
 def stream_outlier_alerts(spark: SparkSession, tables_dir: str, plan: str = DEFAULT_PLAN, radius: float = ALERT_RADIUS) -> DataFrame:

@@ -205,3 +205,52 @@ def outlier_alerts(stream: DataFrame, centers: list, radius: float, out_dir: str
         .option("path", path).option("checkpointLocation", f"{out_dir}/_checkpoint")
     )
     return path
+
+
+def write_latest_versions(stream: DataFrame, centers: list, out_dir: str) -> str:
+    """Keeps every trip's latest version (and its nearest depot) in the state store.
+
+    A streaming aggregation keyed by trip id holds the greatest (received_ts,
+    ...) struct per trip, so an older version arriving later never replaces a
+    newer one.  Each micro-batch writes the trips it changed to a folder named
+    by the batch id; a replayed batch rewrites its own folder.
+    """
+    assigned = with_nearest_depot(stream, centers)
+    latest = assigned.groupBy("trip_id").agg(
+        F.max(
+            F.struct(
+                "received_ts",
+                F.date_trunc("hour", F.col("pickup_ts")).alias("window_start"),
+                "depot_id",
+                "dist",
+            )
+        ).alias("v")
+    )
+    path = f"{out_dir}/versions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.select("trip_id", "v.*").write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+
+    run_to_end(
+        latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    )
+    return path
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Folds the written batches: per trip, the row of its latest version."""
+    latest = versions.groupBy("trip_id").agg(F.max(F.struct("received_ts", "window_start", "depot_id", "dist")).alias("v"))
+    return latest.select("trip_id", "v.*")
+
+
+def nearest_depot_from_versions(versions: DataFrame) -> DataFrame:
+    """id, received_ts, depot_id, dist of each trip whose latest version has a usable position."""
+    return current_versions(versions).filter(F.col("depot_id").isNotNull()).select(
+        F.col("trip_id").alias("id"), "received_ts", "depot_id", "dist"
+    )
+
+
+def hourly_counts_from_versions(versions: DataFrame) -> DataFrame:
+    """Trips per (pickup hour, nearest depot), each counted once by its latest version."""
+    current = current_versions(versions).filter(F.col("depot_id").isNotNull())
+    return current.groupBy("window_start", "depot_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))

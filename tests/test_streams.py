@@ -83,3 +83,18 @@ def test_alerts_fire_once_from_the_first_usable_delivery(spark, scratch):
     assert decided.count() == decided.select("trip_id").distinct().count() == 4
     alerts = sorted((r["trip_id"], r["received_ts"]) for r in decided.filter(F.col("alert")).collect())
     assert alerts == [(3, ts(9)), (5, ts(13))]
+
+
+def test_latest_version_stream_agrees_with_the_change_log(spark, scratch):
+    src = tempfile.mkdtemp(dir=scratch)
+    out = tempfile.mkdtemp(dir=scratch)
+    write_batches(src, BATCHES)
+    versions = spark.read.parquet(trips.write_latest_versions(stream_of(spark, src), DEPOTS, out))
+    current = {r["id"]: (r["received_ts"], r["depot_id"]) for r in trips.nearest_depot_from_versions(versions).collect()}
+    assert current == {1: (ts(11), 200), 2: (ts(11), 100), 3: (ts(9), 200), 4: (ts(12), 200)}
+    counts = {(r["window_start"], r["depot_id"]): r["n"] for r in trips.hourly_counts_from_versions(versions).collect()}
+    assert counts == {(ts(8), 200): 2, (ts(8), 100): 1, (ts(9), 200): 1}
+    # A restart on the same folder adds no batch folders and changes nothing.
+    before = versions.count()
+    trips.write_latest_versions(stream_of(spark, src), DEPOTS, out)
+    assert spark.read.parquet(f"{out}/versions").count() == before
