@@ -132,79 +132,51 @@ def _best_per_group(state: DataFrame, group: list[str], primary: Column, descend
 
 
 def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None, dim: int | None) -> DataFrame:
+    """Farthest-first per group without holding any group in one task (for groups too large for one).
+
+    The state keeps every point's running squared distance to its group's
+    nearest pick; each round finds every group's next pick with two hash
+    aggregations and applies it with a join on the group key.
+    """
     spark = df.sparkSession
     config.checkpoint_dir(spark)
     every = config.checkpoint_every(spark)
     bcast = config.broadcast_max_rows(spark)
-    single = not group
-    gcols = group if group else ["_g"]
-    state = df.withColumn("_g", F.lit(0)) if single else df
-    keep = gcols + ORDER + ([weight] if weight not in (None, "_count") else [])
+    keep = group + ORDER + ([weight] if weight not in (None, "_count") else [])
     if isinstance(m, str):
-        if single:
-            raise ValueError("a per-group number of picks needs group columns")
         keep.append(F.col(m).alias("_m"))
-        max_m = int(state.agg(F.max(m)).collect()[0][0] or 0)
+        max_m = int(df.agg(F.max(m)).collect()[0][0] or 0)
     else:
         max_m = m
-    state = state.select(*keep)
-    n_groups = 1 if single else state.select(*gcols).distinct().count()
-
-    picks: list[DataFrame] = []
-    # Pick 0: the first point of each group in order.
-    if single:
-        row = state.orderBy(*ORDER).limit(1).collect()
-        first = [row[0]] if row else []
-    first_df = (
-        spark.createDataFrame([(0, r["_h"], r["id"], list(r["features"])) for r in first], state.select("_g", *ORDER).schema)
-        if single
-        else _best_per_group(state, gcols, F.col("_h"), False, n_groups, bcast).drop("_p")
-    )
-    if single and not first:
-        return _empty_picks(df, group, weight)
-    first_df = first_df.withColumn("rank", F.lit(0)).withColumn("d2", F.lit(None).cast("double"))
-    first_df = first_df.checkpoint(eager=True)
-    picks.append(first_df)
-
-    def dist_to(pf: Column | list[float]) -> Column:
-        if isinstance(pf, list):
-            return squared_distance_to_literal("features", pf)
-        return squared_distance(F.col("features"), pf, dim)
-
-    if single:
-        center = list(first[0]["features"])
-        state = state.withColumn("_d2", dist_to(center)).withColumn("_own", F.lit(0))
-    else:
-        pf = F.broadcast(first_df.select(*gcols, F.col("features").alias("_pf"))) if n_groups <= bcast else first_df.select(*gcols, F.col("features").alias("_pf"))
-        state = state.join(pf, on=gcols, how="left").withColumn("_d2", dist_to(F.col("_pf"))).withColumn("_own", F.lit(0)).drop("_pf")
+    state = df.select(*keep)
+    n_groups = state.select(*group).distinct().count()
+
+    def side_of(picked: DataFrame) -> DataFrame:
+        side = picked.select(*group, F.col("features").alias("_pf"))
+        return F.broadcast(side) if n_groups <= bcast else side
+
+    # Pick 0: the first point of each group in order.  Picks (one row per group)
+    # are checkpointed so the next state's plan refers to them as a leaf, not
+    # to the state they came from.
+    first = _best_per_group(state, group, F.col("_h"), False, n_groups, bcast).drop("_p")
+    first = first.withColumn("rank", F.lit(0)).withColumn("d2", F.lit(None).cast("double")).checkpoint(eager=True)
+    picks: list[DataFrame] = [first]
+    state = state.join(side_of(first), on=group, how="left").withColumn(
+        "_d2", squared_distance(F.col("features"), F.col("_pf"), dim)
+    ).withColumn("_own", F.lit(0)).drop("_pf")
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
 
     for rank in range(1, max_m):
-        if single:
-            top = state.filter(F.col("_d2") > 0).orderBy(F.col("_d2").desc(), *ORDER).limit(1).collect()
-            if not top:
-                break
-            t = top[0]
-            pick = spark.createDataFrame(
-                [(0, t["_h"], t["id"], list(t["features"]), float(t["_d2"]))],
-                state.select("_g", *ORDER, F.col("_d2").alias("d2")).schema,
-            ).withColumn("rank", F.lit(rank))
-            center = list(t["features"])
-            new_d2 = dist_to(center)
-            nxt = state.withColumn("_n", new_d2)
-        else:
-            active = state.filter(F.col("_d2") > 0)
-            if isinstance(m, str):
-                active = active.filter(F.lit(rank) < F.col("_m"))
-            pick = _best_per_group(active, gcols, F.col("_d2"), True, n_groups, bcast).withColumnRenamed("_p", "d2")
-            # The picks (one row per group) are checkpointed so the next state's
-            # plan refers to them as a leaf, not to the state they came from.
-            pick = pick.withColumn("rank", F.lit(rank)).checkpoint(eager=True)
-            if pick.isEmpty():
-                break
-            side = pick.select(*gcols, F.col("features").alias("_pf"))
-            side = F.broadcast(side) if n_groups <= bcast else side
-            nxt = state.join(side, on=gcols, how="left").withColumn("_n", dist_to(F.col("_pf"))).drop("_pf")
+        active = state.filter(F.col("_d2") > 0)
+        if isinstance(m, str):
+            active = active.filter(F.lit(rank) < F.col("_m"))
+        pick = _best_per_group(active, group, F.col("_d2"), True, n_groups, bcast).withColumnRenamed("_p", "d2")
+        pick = pick.withColumn("rank", F.lit(rank)).checkpoint(eager=True)
+        if pick.isEmpty():
+            break
+        nxt = state.join(side_of(pick), on=group, how="left").withColumn(
+            "_n", squared_distance(F.col("features"), F.col("_pf"), dim)
+        ).drop("_pf")
         closer = F.coalesce(F.col("_n") < F.col("_d2"), F.lit(False))
         nxt = nxt.select(
             *[c for c in state.columns if c not in ("_d2", "_own")],
@@ -216,20 +188,18 @@ def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None
         state = nxt
         picks.append(pick)
 
-    cols = gcols + ["rank", "id", "features", "d2"]
+    cols = group + ["rank", "id", "features", "d2"]
     out = picks[0].select(*cols)
     for p in picks[1:]:
         out = out.unionByName(p.select(*cols))
     if weight is not None:
         wexpr = F.count(F.lit(1)) if weight == "_count" else F.sum(weight)
-        weights = state.groupBy(*gcols, F.col("_own").alias("rank")).agg(wexpr.alias("weight"))
-        out = out.join(weights, on=gcols + ["rank"], how="left")
+        weights = state.groupBy(*group, F.col("_own").alias("rank")).agg(wexpr.alias("weight"))
+        out = out.join(weights, on=group + ["rank"], how="left")
         out = out.withColumn("weight", F.coalesce(F.col("weight"), F.lit(0).cast(weights.schema["weight"].dataType)))
     out = out.checkpoint(eager=True)
     state.unpersist()
-    for p in picks:
-        p.unpersist()
-    return out.drop("_g") if single else out
+    return out
 
 
 def _apply_picks(state: DataFrame, keep: list[str], pending: list[tuple[int, list[float]]]) -> DataFrame:
