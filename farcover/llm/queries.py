@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcover import config
-from farcover.llm import language_profiles, packing, piece_encoding, repeated_passages
+from farcover.llm import language_profiles, packing, personal_data, piece_encoding, repeated_passages, vector_search
 from farcover.sources.tables import read_table
 
 
@@ -53,3 +53,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document once passages of 50 words that an earlier one holds are cut."""
     cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    vectors = vector_search.quantised(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    found = vector_search.nearest_by_inner_product(vectors, F.col("id") % 100 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"size(filter(stated, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("stated"), 256).alias("base_sha256"), listed("spans").alias("spans"))
