@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcover import config
-from farcover.llm import language_profiles, packing, personal_data, piece_encoding, repeated_passages, vector_search
+from farcover.llm import jaccard_join, language_profiles, packing, personal_data, piece_encoding, repeated_passages, vector_search
 from farcover.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document once passages of 50 words that an earlier one holds are cut."""
-    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    cut = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -68,3 +68,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"size(filter(stated, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("stated"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to, and how many other texts it is linked to."""
+    return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))

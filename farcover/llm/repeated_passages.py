@@ -24,12 +24,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farcover.llm._bitmap import may_hold, share_bitmap
 from farcover.llm._words import run_hashes, utf8_rows, word_bounds, word_hashes
 
-_KEYS = "doc_id long, version int"
+_ADDED = "n_words long, n_removed long, cut array<struct<start: long, end: long>>, kept string"
 
 
 def _runs(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,17 +44,13 @@ def _runs(text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.lib.stride_tricks.sliding_window_view(blocks, width - half + 1).min(axis=1)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Ids with texts.  ``version`` tells rows apart that repeat an id with another text."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)).cast("int").alias("version"),
-        F.col("text").cast("string").alias("text"),
-    )
+def _version() -> Column:
+    """Tells rows apart that repeat an id with another text."""
+    return F.pmod(F.xxhash64("text"), F.lit(1 << 20)).cast("int")
 
 
-def _shared_blocks(keyed: DataFrame, width: int, bits: int) -> np.ndarray:
-    """Bitmap over ``bits`` bits of the anchor blocks that several documents hold."""
+def _shared_blocks(keyed: DataFrame, width: int) -> DataFrame:
+    """The anchor blocks that several documents hold."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,44 +62,35 @@ def _shared_blocks(keyed: DataFrame, width: int, bits: int) -> np.ndarray:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], ["block", "doc_id"])
 
-    shared = (
-        keyed.where("doc_id IS NOT NULL").select("doc_id", "text")
+    return (
+        keyed.select("doc_id", "text")
         .mapInArrow(anchors, "block long, doc_id long")
         .groupBy("block").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last")
-        .select(F.expr(f"block & {bits - 1}L").alias("bit"))
     )
-    words = shared.groupBy(F.expr("shiftright(bit, 6)").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")
-    ).toArrow()  # at most bits / 64 rows
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap.view(np.uint64)
 
 
 def repeated_runs(docs: DataFrame, width: int = 50, bitmap_bits: int = 1 << 26) -> DataFrame:
     """Where each text repeats ``width`` words of a document with a smaller id.
 
-    Returns ``doc_id``, ``version`` (see ``_keyed``) and ``starts``, the word positions
+    Returns ``doc_id``, ``version`` (see ``_version``) and ``starts``, the word positions
     at which a repeated run begins.  Rows without an id neither repeat nor are repeated.
     """
-    keyed = _keyed(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_blocks(keyed, width, bitmap_bits))
+    keyed = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), "text")
+    shared = share_bitmap(_shared_blocks(keyed, width), "block", bitmap_bits)
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
         for batch in batches:
             columns = [[], [], [], []]
             for doc_id, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), utf8_rows(batch["text"])):
                 runs, blocks = _runs(text, width)
-                bit = blocks & np.uint64(bitmap_bits - 1)
-                at = np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+                at = np.flatnonzero(may_hold(shared.value, blocks))
                 for column, values in zip(columns, (runs[at].view(np.int64), np.full(len(at), doc_id, np.int64), np.full(len(at), version, np.int32), at.astype(np.int32))):
                     column.append(values)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["run", "doc_id", "version", "start"])
 
-    runs = keyed.where("doc_id IS NOT NULL").mapInArrow(lookups, f"run long, {_KEYS}, start int")
+    runs = keyed.mapInArrow(lookups, "run long, doc_id long, version int, start int")
     first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("run", "first")
     return (
         runs.join(first, "run").where("first < doc_id")
@@ -113,35 +101,36 @@ def repeated_runs(docs: DataFrame, width: int = 50, bitmap_bits: int = 1 << 26)
 def remove_repeated_passages(docs: DataFrame, width: int = 50, bitmap_bits: int = 1 << 26) -> DataFrame:
     """Cuts every word that a repeated run of ``width`` words covers.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per input
-    row: ``doc_id``, ``n_words``, ``n_removed``, ``cut`` (the factors cut out, as
-    word ranges with exclusive ends) and ``kept`` (the other words, joined by one
-    space).  A null or empty text has no words.  The smallest id among equal runs
-    keeps its words; rows that repeat an id do not count as earlier ones.
+    ``docs`` needs ``doc_id`` and ``text``.  Returns its rows and columns, with ``n_words``, ``n_removed``, ``cut``
+    (the factors cut out, as word ranges with exclusive ends) and ``kept`` (the other words, joined by one
+    space) in place of columns of these names.  A null or empty text has no words.  The smallest id among
+    equal runs keeps its words; rows that repeat an id do not count as earlier ones.
     Runs are judged on the input, not on what is left of it.
     """
+    own = [f.name for f in docs.schema if f.name not in ("n_words", "n_removed", "cut", "kept")]
+    names = [*own, "n_words", "n_removed", "cut", "kept"]
+    types = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.string()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, starts, text in zip(batch["doc_id"].to_pylist(), batch["starts"], utf8_rows(batch["text"])):
+            for starts, text in zip(batch["__starts"], utf8_rows(batch["text"])):
                 begins, ends = word_bounds(text)
                 factors = _factors(starts.values.to_numpy() if starts.is_valid else None, width)
                 keep = np.ones(len(begins), bool)
                 for a, b in factors:
                     keep[a:b] = False
                 data = text.tobytes()
-                kept = b" ".join(data[a:b] for a, b in zip(begins[keep].tolist(), ends[keep].tolist()))
-                rows.append((doc_id, len(begins), int(len(begins) - keep.sum()), [{"start": a, "end": b} for a, b in factors], kept.decode("utf-8", "replace")))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    names = ["doc_id", "n_words", "n_removed", "cut", "kept"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.string()]
-    repeated = repeated_runs(docs, width, bitmap_bits)
-    return (
-        _keyed(docs).join(repeated, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
-        .mapInArrow(cut, "doc_id long, n_words long, n_removed long, cut array<struct<start: long, end: long>>, kept string")
-    )
+                kept = b" ".join([data[a:b] for a, b in zip(begins[keep].tolist(), ends[keep].tolist())])
+                rows.append((len(begins), int(len(begins) - keep.sum()), [{"start": a, "end": b} for a, b in factors], kept.decode("utf-8", "replace")))
+            if rows:
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in own), *(pa.array(c, t) for c, t in zip(zip(*rows), types))], names)
+
+    repeated = repeated_runs(docs, width, bitmap_bits).select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), F.col("starts").alias("__starts"))
+    rows = docs.select(*(f"`{c}`" for c in own))
+    joined = rows.join(repeated, (F.col("doc_id") == F.col("__id")) & (_version() == F.col("__version")), "left").drop("__id", "__version")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return joined.mapInArrow(cut, f"{fields}, {_ADDED}")
 
 
 def _factors(starts: np.ndarray | None, width: int) -> list[tuple[int, int]]:
