@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcover import config
-from farcover.llm import jaccard_join, language_profiles, packing, personal_data, piece_encoding, repeated_passages, vector_search
+from farcover.llm import jaccard_join, katz_model, language_profiles, packing, personal_data, piece_encoding, repeated_passages, vector_search
 from farcover.sources.tables import read_table
 
 
@@ -73,3 +73,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and how many other texts it is linked to."""
     return jaccard_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model of four fifths of them, and under single words."""
+    docs = _table(spark, tables_dir, "documents")
+    docs = docs.select("doc_id", "text", (_fold(docs, 5) == 1).alias("held_out"))
+    model = katz_model.train(docs.where("NOT held_out"), config.new_output_dir(spark, "katz-model"))
+    scores = katz_model.score(docs, model, "doc_id")
+    held_out = _fold(scores, 5) == 1
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
