@@ -8,6 +8,7 @@ sequence finds it in a logarithm of their number.
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import re
@@ -29,21 +30,31 @@ class WordIds(dict):
     """Token ids (little-endian, 32 bits) of white-space separated words.
 
     The tokenizer drops white space before it merges anything, so a text's ids are
-    those of its words in turn and each distinct word is encoded once per worker.
+    those of its words in turn.  Each distinct word is encoded once and kept while the worker lives.
+    Where the tokenizer ignores case and splits letters from punctuation, "Word," shares the ids of "word".
     """
 
-    def __init__(self, model: bytes, most: int = 400_000):
+    def __init__(self, model: bytes, most: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(model.decode()), most
+        self.splits = len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a,")) == 2
+        self.lowers = self.tokenizer.normalizer.normalize_str("A") == "a"
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        core, tail = (word[:-1], word[-1]) if self.splits and word[-1] in ".,;:!?" and word[:-1].isalpha() else (word, "")
+        return core.lower() if self.lowers and core.isascii() and core.isalpha() else core, tail
 
     def add(self, words: set[str]) -> None:
         if len(self) > self.most:
             self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        new = {w: self._parts(w) for w in words if w not in self}
+        missing = [p for p in {p for parts in new.values() for p in parts if p} if p not in self]
+        for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self[part] = np.array(found.ids, "<u4").tobytes()
+        for word, (core, tail) in new.items():
+            self[word] = self[core] + self[tail] if tail else self[core]
 
     def encode(self, text: str) -> bytes:
         words = _WORD.findall(text)
@@ -51,6 +62,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def _word_ids(model: bytes) -> WordIds:
+    return WordIds(model)
+
+
 def cut_documents(docs: DataFrame, length: int = 4096, tokenizer: str | None = None, end_id: int = 2, keep_ids: bool = False) -> DataFrame:
     """Encodes each text, adds ``end_id`` and cuts the ids every ``length`` tokens.
 
@@ -62,7 +78,7 @@ def cut_documents(docs: DataFrame, length: int = 4096, tokenizer: str | None = N
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(model.value)
+        words = _word_ids(model.value)
         for batch in batches:
             rows, pieces = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
