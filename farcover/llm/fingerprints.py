@@ -9,34 +9,29 @@ Different values share their low bits by chance in one of 16 cases, which ``like
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BIN_BITS = 9
+BIN_BITS = 8
 BINS = 1 << BIN_BITS
-_PROBES = 6
+_PROBES = 12
 _REST = 64 - BIN_BITS
 _LOW = (1 << _REST) - 1
 
 
-def _numbers(values: list[int]) -> str:
-    return f"from_json('{values}', 'array<bigint>')"  # one literal, where array(...) would be a column of its own per number
-
-
 def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", words: int = 5) -> DataFrame:
-    """Adds the fingerprint of column ``text`` as a string of 512 hexadecimal digits.
+    """Adds the fingerprint of column ``text`` as a string of 256 hexadecimal digits.
 
     Equal texts have equal fingerprints.  A text of fewer words is one run of all it has; null counts as empty.
     """
-    rng = random.Random(BINS)
     # The last possible value of each bin stands for "empty" and sorts behind all its hashes.
-    ends = _numbers([((b - BINS // 2) << _REST) + _LOW for b in range(BINS)])
-    probes = ", ".join(f"get(__bins, get({_numbers([rng.randrange(BINS) for _ in range(BINS)])}, i))" for _ in range(_PROBES))
+    ends = f"transform(sequence({-BINS // 2}, {BINS // 2 - 1}), b -> shiftleft(CAST(b AS BIGINT), {_REST}) + {_LOW}L)"
+    probes = ", ".join(f"get(__bins, pmod(hash(i, {probe}), {BINS}))" for probe in range(_PROBES))
+    behind = ", ".join(f"get(__hashed, i + {n})" for n in range(words))
     steps = {
         "__words": rf"filter(split(coalesce(`{text}`, ''), '[\\x20\\x09-\\x0D]+'), w -> w != '')",
-        "__hashes": f"transform(sequence(1, greatest(size(__words) - {words - 1}, 1)), i -> xxhash64(slice(__words, i, {words})))",
+        "__hashed": "if(size(__words) > 0, transform(__words, w -> xxhash64(w)), array(0L))",
+        "__hashes": f"transform(slice(__hashed, 1, greatest(size(__hashed) - {words - 1}, 1)), (h, i) -> xxhash64({behind}))",
         "__sorted": f"sort_array(concat(__hashes, {ends}))",
         "__least": f"filter(__sorted, (h, i) -> i = 0 OR shiftright(h, {_REST}) != shiftright(get(__sorted, i - 1), {_REST}))",
         "__bins": f"transform(__least, h -> if(h & {_LOW}L = {_LOW}L, NULL, h))",
@@ -48,7 +43,7 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     kept = out.columns
     for step, expression in steps.items():
         out = out.withColumn(step, F.expr(expression))
-    return out.select(*(f"`{c}`" for c in kept), F.expr("array_join(transform(__drawn, (h, i) -> lower(hex(xxhash64(h, i) & 15))), '')").alias(name))
+    return out.select(*(f"`{c}`" for c in kept), F.expr("lower(array_join(transform(__drawn, (h, i) -> hex(xxhash64(h, i) & 15)), ''))").alias(name))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
