@@ -22,7 +22,8 @@ ALERT_RADIUS = 0.05
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trips.trip_stream(spark, tables_dir, file_glob="trips.parquet")
+    # A pattern rather than a plain path, so that the table may be one file or a folder of part files.
+    return trips.trip_stream(spark, f"{tables_dir.rstrip('/')}/trips.parque[t]")
 
 
 def _centers(spark: SparkSession, tables_dir: str, plan: str) -> list:

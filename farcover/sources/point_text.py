@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from farcover.functions.distance import is_finite, normalized_zero
 
 # A decimal number in plain or exponent form with an optional ASCII sign.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Textual non-finite values: nan, inf, infinity in any case, optionally signed.
-NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # Characters stripped around every field.
 FIELD_PADDING = " \t\r"
 
@@ -47,7 +47,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     blank = F.col("line").rlike(r"^\s*$")
     any_non_finite = F.exists("_fields", lambda f: f.rlike(NON_FINITE_PATTERN))
     all_numeric = F.forall("_fields", lambda f: f.rlike(NUMBER_PATTERN))
-    values = F.transform("_fields", lambda f: f.cast("double"))
+    values = F.transform("_fields", lambda f: f.try_cast("double"))
     df = df.withColumn("_values", F.when(all_numeric & ~blank, values))
     # A numeric field that overflows a double is as unusable as a textual infinity.
     overflow = F.exists("_values", lambda v: ~is_finite(v))

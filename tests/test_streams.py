@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from farcover.queries import streams
+
 import datetime as dt
 import os
 import tempfile
@@ -98,3 +100,10 @@ def test_latest_version_stream_agrees_with_the_change_log(spark, scratch):
     before = versions.count()
     trips.write_latest_versions(stream_of(spark, src), DEPOTS, out)
     assert spark.read.parquet(f"{out}/versions").count() == before
+
+
+def test_streams_read_a_table_of_several_part_files(spark, small_tables, tmp_path):
+    for name in ("trips", "depots"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    count = lambda folder: streams.stream_nearest_depot(spark, str(folder)).count()
+    assert count(tmp_path) == count(small_tables) > 0
