@@ -8,8 +8,11 @@ looked up in that alignment, give their byte spans in the source.
 
 from __future__ import annotations
 
+import functools
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +54,7 @@ class CharacterMap:
 class PieceEncoder:
     """Encodes texts to ids and source byte spans, exactly as the model's own normaliser and merges do."""
 
-    def __init__(self, model: bytes, most: int = 300_000):
+    def __init__(self, model: bytes, most: int = 800_000):
         from sentencepiece import SentencePieceProcessor
         from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
@@ -67,8 +70,13 @@ class PieceEncoder:
         for option in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
             setattr(proto.normalizer_spec, option, False)
         self.processor = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.known: dict[str, tuple[bytes, bytes]] = {}
         self.most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        # Segments are numbered as they are first seen.  Their pieces lie one behind the other, those of segment i from bounds[i] to bounds[i + 1].
+        self.known: defaultdict[str, int] = defaultdict(count().__next__)
+        self.bounds, self.ids, self.widths = np.zeros(1, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its bytes (and its end) the source byte it stems from."""
@@ -104,26 +112,55 @@ class PieceEncoder:
             end = origin.pop()
         return bytes(out), np.array(origin, np.int64), end
 
-    def _pieces(self, segments: list[str]) -> Iterator[tuple[bytes, bytes]]:
-        unknown = self.processor.unk_id()
-        for segment, ids in zip(segments, self.processor.encode(segments, num_threads=1)):
-            sizes = self.sizes[ids]
-            if unknown in ids:  # covers as many characters as no piece has
-                sizes = np.array([len(p.encode()) if i == unknown else s for p, i, s in zip(self.processor.encode(segment, out_type=str), ids, sizes)], np.int32)
-            yield np.array(ids, np.int32).tobytes(), sizes.astype(np.int32).tobytes()
-
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and the first and the last byte (exclusive) of each in the source."""
-        data, origin = self.normalise(text)
-        segments = _SEGMENT.findall(data) if self.by_word else [data] if data else []
-        if len(self.known) > self.most:
-            self.known.clear()
-        if new := [s for s in set(segments) if s not in self.known]:
-            self.known.update(zip(new, self._pieces(new)))
-        found = [self.known[s] for s in segments]
-        ids = np.frombuffer(b"".join([x[0] for x in found]), np.int32)
-        ends = np.cumsum(np.frombuffer(b"".join([x[1] for x in found]), np.int32), dtype=np.int64)
-        return ids, origin[np.append(0, ends[:-1])[: len(ids)]], origin[ends]
+    def _learn(self) -> None:
+        """Encodes the segments that have got a number since the last call."""
+        new = list(islice(reversed(self.known), len(self.known) - len(self.bounds) + 1))[::-1]
+        found = self.processor.encode(new, num_threads=1) if new else []
+        ends = np.cumsum([len(ids) for ids in found], dtype=np.int64)
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        widths = self.sizes[ids]
+        for i in np.unique(np.searchsorted(ends, np.flatnonzero(ids == self.processor.unk_id()), "right")):
+            # An unknown piece covers as many characters as no other piece has.
+            pieces = self.processor.encode(new[i], out_type=str)
+            widths[ends[i] - len(pieces) : ends[i]] = [
+                len(piece.encode()) if number == self.processor.unk_id() else self.sizes[number] for piece, number in zip(pieces, found[i])
+            ]
+        self.bounds = np.append(self.bounds, self.bounds[-1] + ends)
+        self.ids, self.widths = np.append(self.ids, ids), np.append(self.widths, widths)
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text its ids, and the first and the last byte (exclusive) of each in the source."""
+        if len(self.known) > self.most or not self.by_word:
+            self._forget()
+        numbers, origins, found = [], [], []
+        for data, origin in map(self.normalise, texts):
+            segments = _SEGMENT.findall(data) if self.by_word else [data] if data else []
+            numbers.append(np.fromiter(map(self.known.__getitem__, segments), np.int64, len(segments)))
+            origins.append(origin)
+        self._learn()
+        for at, origin in zip(numbers, origins):
+            first, counts = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
+            pieces = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            ends = np.cumsum(self.widths[pieces], dtype=np.int64)
+            found.append((self.ids[pieces], origin[np.append(0, ends[:-1])[: len(ends)]], origin[ends]))
+        return found
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """Kept while a worker lives, with the words that it knows."""
+    return PieceEncoder(model)
+
+
+def _portions(column: pa.Array, rows: int = 256, characters: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Texts a few at a time, so that long ones take bounded memory: the first one's row, and the texts."""
+    texts, size, start = [], 0, 0
+    for row, text in enumerate(column):
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if len(texts) == rows or size >= characters or row == len(column) - 1:
+            yield start, texts
+            texts, size, start = [], 0, row + 1
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -135,11 +172,10 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     file = shared_file(docs.sparkSession, model, "piece_bpe_32k.model")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(file.value)
+        encoder = _encoder(file.value)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                found = [encoder.encode(text.as_py() or "") for text in part["text"]]
+            for at, texts in _portions(batch["text"]):
+                part, found = batch.slice(at, len(texts)), encoder.encode(texts)
                 offsets = pa.array(np.cumsum([0] + [len(ids) for ids, _, _ in found]), pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(column).astype(np.int32))) for column in zip(*found)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *lists], ["doc_id", "ids", "starts", "ends"])
