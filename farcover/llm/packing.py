@@ -41,18 +41,31 @@ class WordIds(dict):
         self.tokenizer, self.most = Tokenizer.from_str(model.decode()), most
         self.splits = len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a,")) == 2
         self.lowers = self.tokenizer.normalizer.normalize_str("A") == "a"
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.tokenizer.get_vocab_size())]) if suffix else None
 
     def _parts(self, word: str) -> tuple[str, str]:
         core, tail = (word[:-1], word[-1]) if self.splits and word[-1] in ".,;:!?" and word[:-1].isalpha() else (word, "")
         return core.lower() if self.lowers and core.isascii() and core.isalpha() else core, tail
 
+    def _encoded(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, which for words of letters alone are cut out of the ids of many at once."""
+        if self.closes is not None and all(map(str.isalpha, words)):
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            if len(ends) == len(words):  # each word closes at least once, so here each closes just once
+                data = ids.tobytes()
+                return (data[a:b] for a, b in zip([0, *ends], ends))
+        return (np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
     def add(self, words: set[str]) -> None:
         if len(self) > self.most:
             self.clear()
         new = {w: self._parts(w) for w in words if w not in self}
-        missing = [p for p in {p for parts in new.values() for p in parts if p} if p not in self]
-        for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self[part] = np.array(found.ids, "<u4").tobytes()
+        missing = sorted((p for p in {p for parts in new.values() for p in parts if p} if p not in self), key=str.isalpha)
+        letters = next((i for i, part in enumerate(missing) if part.isalpha()), len(missing))
+        for a, b in [(0, letters), *((i, i + 256) for i in range(letters, len(missing), 256))]:
+            self.update(zip(missing[a:b], self._encoded(missing[a:b])))
         for word, (core, tail) in new.items():
             self[word] = self[core] + self[tail] if tail else self[core]
 
