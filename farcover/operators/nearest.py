@@ -1,10 +1,10 @@
 """Nearest-center joins: each point's closest center, distances to all centers, weights.
 
 A center set is a small table with ``center_rank`` (earlier wins ties),
-``center_id`` and ``center`` (features).  A global set is counted, collected
-(it holds at most ``farcover.literalCenters.maxRows`` rows) and inlined as
+``center_id`` and ``center`` (features).  A global set of up to
+``farcover.literalCenters.maxRows`` rows is collected and inlined as
 literals, so the points are never shuffled and every distance stays in
-whole-stage codegen.  Center sets keyed by a column (one set per base, per
+whole-stage codegen.  A larger one is packed into one array that joins every point.  Center sets keyed by a column (one set per base, per
 event type, ...) are packed into one array per key and joined on the key,
 broadcast when the counted total is small.
 """
@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from farcover import config
 from farcover.functions.distance import squared_distance, squared_distance_to_literal
+from farcover.operators.scoring import join_by_key, one_row_join
+
+
+class TooManyCenters(ValueError):
+    pass
 
 
 def collect_centers(centers: DataFrame, cap: int | None = None) -> list[tuple[int, object, list[float]]]:
@@ -26,10 +31,18 @@ def collect_centers(centers: DataFrame, cap: int | None = None) -> list[tuple[in
     limit = cap if cap is not None else config.literal_centers_max(spark)
     rows = centers.select("center_rank", "center_id", "center").orderBy("center_rank").limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"center set has more than {limit} rows; raise {config.LITERAL_CENTERS_MAX_CONF}")
+        raise TooManyCenters(f"center set has more than {limit} rows; raise {config.LITERAL_CENTERS_MAX_CONF}")
     return [(int(r["center_rank"]), r["center_id"], [float(x) for x in r["center"]]) for r in rows]
 
 
+def literal_centers(centers: DataFrame) -> list[tuple[int, object, list[float]]] | None:
+    """As ``collect_centers``; None if the set is too large to be inlined."""
+    try:
+        return collect_centers(centers)
+    except TooManyCenters:
+        return None
+
+
 def id_literal(value: object) -> Column:
     """A center id as a literal: integers are always bigint, whatever their size."""
     return F.lit(value).cast("bigint") if isinstance(value, int) else F.lit(value)
@@ -54,7 +67,10 @@ def assign_nearest(
     Ties go to the lower center_rank: by true distance when ``by_distance``,
     otherwise by squared distance.  With no centers the columns are NULL.
     """
-    rows = centers if isinstance(centers, list) else collect_centers(centers)
+    rows = centers if isinstance(centers, list) else literal_centers(centers)
+    if rows is None:
+        all_points, all_centers = (df.withColumn("_all", F.lit(1)) for df in (points, centers))
+        return assign_nearest_by_key(all_points, all_centers, ["_all"], by_distance).drop("_all")
     if not rows:
         raise ValueError("no centers to assign points to")
     best = _nearest_struct("features", rows, by_distance)
@@ -77,7 +93,7 @@ def assign_nearest_by_key(points: DataFrame, centers: DataFrame, key: Sequence[s
     )
     total = centers.count()
     side = F.broadcast(packed) if total <= config.broadcast_max_rows(spark) else packed
-    joined = points.join(side, on=key)
+    joined = join_by_key(points, side, key)
 
     def option(c: Column) -> Column:
         d2 = squared_distance(F.col("features"), c["center"])
@@ -100,10 +116,15 @@ def assign_nearest_by_key(points: DataFrame, centers: DataFrame, key: Sequence[s
 def center_distances(points: DataFrame, centers: DataFrame) -> DataFrame:
     """One row per (point, center): id, center_id, d2, dist.
 
-    The center set is small and inlined, so this is a projection and explode of
+    A small center set is inlined, so this is a projection and explode of
     the point table, not a join.
     """
-    rows = collect_centers(centers)
+    rows = literal_centers(centers)
+    if rows is None:
+        packed = centers.agg(F.collect_list(F.struct("center_id", "center")).alias("_cs"))
+        pairs = one_row_join(points.select("id", "features"), packed).select("id", "features", F.explode("_cs").alias("_c"))
+        d2 = squared_distance(F.col("features"), F.col("_c.center"))
+        return pairs.select("id", F.col("_c.center_id").alias("center_id"), d2.alias("d2")).withColumn("dist", F.sqrt("d2"))
     per = F.array(
         *[
             F.struct(id_literal(cid).alias("center_id"), squared_distance_to_literal("features", c).alias("d2"))

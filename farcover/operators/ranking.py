@@ -3,7 +3,7 @@
 A window ``row_number() over (partition by g order by o)`` sorts each group in
 one task, which fails when one group holds a large share of the rows.  Here a
 global range-partitioned sort spreads even a single huge group over many
-tasks; per-partition row counts (a table of at most partitions + groups rows)
+tasks.  The sorted rows are stored, so counts and rows see the same partitions; per-partition row counts (a table of at most partitions + groups rows)
 then give each partition's offset inside each group.
 """
 
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farcover import config
+
 
 def position_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Adds ``name``: the 0-based position of the row in its group when sorted by ``order``."""
@@ -24,6 +26,8 @@ def position_within(df: DataFrame, group: Sequence[str], order: Sequence[str | C
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    config.checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     blocks = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_start"))
     w = Window.partitionBy(*group).orderBy("_pid") if group else Window.orderBy("_pid")
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

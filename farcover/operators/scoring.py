@@ -12,6 +12,7 @@ hot key sends at most z+1 rows per partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ def _check_z(z: int) -> None:
         raise ValueError("z must be non-negative")
 
 
+def join_by_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins on the ``key`` columns of both sides, where null is a key like any other."""
+    same = reduce(lambda a, b: a & b, (F.col(f"`{c}`").eqNullSafe(F.col(f"`_right_{c}`")) for c in key))
+    return left.join(right.withColumnsRenamed({c: f"_right_{c}" for c in key}), same, how).drop(*(f"_right_{c}" for c in key))
+
+
 def farthest_points(assigned: DataFrame, n: int, extra: Sequence[str] = ()) -> DataFrame:
     """The n points with the largest ``dist`` (ties by id): rank, id, dist, extra columns."""
     if n < 0:
@@ -64,7 +71,7 @@ def objective_by_key(assigned: DataFrame, key: Sequence[str], z: int | str) -> D
         top = assigned.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= int(z) + 1)
     obj = top.groupBy(*key).agg(F.min("dist").alias("objective"))
     n = assigned.groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    return n.join(obj, on=key, how="left")
+    return join_by_key(n, obj, key, "left")
 
 
 def objective_sweep(assigned: DataFrame, max_z: int) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from farcover.functions.hashing import DEFAULT_SEED
 from farcover.operators.coreset import weighted_coreset
-from farcover.operators.nearest import assign_nearest, assign_nearest_by_key, collect_centers
-from farcover.operators.scoring import objective, objective_by_key, one_row_join
+from farcover.operators.nearest import assign_nearest, assign_nearest_by_key, literal_centers
+from farcover.operators.scoring import join_by_key, objective, objective_by_key, one_row_join
 from farcover.operators.solver import solve_grouped
 
 SUMMARY_FIELDS = ["n", "k", "z", "num_shards", "r_init", "r_final", "n_guesses", "objective"]
@@ -77,7 +77,7 @@ def kcenter_outliers(
     params = [p for p in (k, z, alpha) if isinstance(p, str) and p not in by]
     if params:
         # Carry the per-run parameters to the round-2 groups.
-        coreset = coreset.join(points.select(*by, *params).dropDuplicates(by), on=by)
+        coreset = join_by_key(coreset, points.select(*by, *params).dropDuplicates(by), by)
     return solve_grouped(
         coreset, k, z, alpha, order=["shard", "rank"], by=by, integral_weights=weight is None
     )
@@ -90,12 +90,12 @@ def score_centers(points: DataFrame, centers: DataFrame, z: Param, by: Sequence[
         assigned = assign_nearest_by_key(points, centers, by)
         scored = objective_by_key(assigned, by, z)
         counts = points.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        return counts.join(scored.drop("n"), on=by, how="left")
-    rows = collect_centers(centers)
-    if not rows:
+        return join_by_key(counts, scored.drop("n"), by, "left")
+    rows = literal_centers(centers)
+    if rows == []:
         n = points.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         return n.select("n", F.lit(None).cast("double").alias("objective"))
-    return objective(assign_nearest(points, rows), z).select("n", "objective")
+    return objective(assign_nearest(points, centers if rows is None else rows), z).select("n", "objective")
 
 
 def _summary_columns(k: Param, z: Param, num_shards: Param) -> list:
@@ -139,8 +139,8 @@ def cluster_summary(
         params = [p for p in (k, z, num_shards) if isinstance(p, str) and p not in by]
         scored = score_centers(points, centers, z, by)
         if params:
-            scored = scored.join(points.select(*by, *params).dropDuplicates(by), on=by)
-        out = scored.join(search, on=by, how="left")
+            scored = join_by_key(scored, points.select(*by, *params).dropDuplicates(by), by)
+        out = join_by_key(scored, search, by, "left")
         return out.select(*[c for c in by if c not in SUMMARY_FIELDS], *_summary_columns(k, z, num_shards))
     scored = score_centers(points, centers, z)
     spark = points.sparkSession

@@ -25,7 +25,7 @@ from farcover.plans import kcenter as plans
 from farcover.queries.clustering import ALPHA, K, SEED, SHARDS, Z, _trips
 from farcover.queries.fixed_centers import objective_by_plan
 from farcover.sources import points as src
-from farcover.sources.files import committed
+from farcover.sources.files import committed, file_versions
 from farcover.sources.tables import read_table
 
 CORESET_SCHEMA = "rank int, id bigint, features array<double>, weight bigint, shard int"
@@ -41,10 +41,10 @@ def _stable_dir(spark: SparkSession, job: str, *parts: object) -> str:
 def assign_with_outliers(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     """Every point's nearest center and whether it is one of the z farthest (dist desc, id asc)."""
     spark = points.sparkSession
-    rows = nearest.collect_centers(centers)
-    if not rows:
+    rows = nearest.literal_centers(centers)
+    if rows == []:
         return spark.createDataFrame([], "id bigint, center_rank int, center_id bigint, dist double, is_outlier boolean")
-    assigned = nearest.assign_nearest(points, rows)
+    assigned = nearest.assign_nearest(points, centers if rows is None else rows)
     outliers = scoring.farthest_points(assigned, z).select("id", F.lit(True).alias("_out"))
     # The outlier list has at most z rows; broadcast it only when z is within the bound.
     side = F.broadcast(outliers) if z <= config.broadcast_max_rows(spark) else outliers
@@ -226,15 +226,15 @@ def restart_cluster_job(
     """The trip summary job made restartable.
 
     Each shard's coreset is written to its own folder once complete; a rerun
-    with the same source and parameters reads the finished shards and computes
+    with the same source files and parameters reads the finished shards and computes
     only the missing ones, and the summary row is written once and then only
-    read.
+    read.  Changed source files start anew.
     """
     plans.validate_parameters(k, z, num_shards, alpha)
-    root = _stable_dir(spark, "restart_cluster_job", tables_dir, k, z, num_shards, alpha, seed)
+    root = _stable_dir(spark, "restart_cluster_job", tables_dir, file_versions(spark, f"{tables_dir}/trips.parquet"), k, z, num_shards, alpha, seed)
     summary_path = f"{root}/summary"
     if committed(spark, summary_path):
-        return spark.read.parquet(summary_path)
+        return spark.read.parquet(summary_path).distinct()
     points = _trips(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     missing = [s for s in range(num_shards) if not committed(spark, f"{root}/coreset/shard={s}")]
     if missing:
@@ -247,6 +247,6 @@ def restart_cluster_job(
     core = spark.read.schema(CORESET_SCHEMA).parquet(f"{root}/coreset")
     centers = solve_grouped(core, k, z, alpha, ["shard", "rank"])
     row = plans.cluster_summary(points, k, z, num_shards, alpha, seed, centers=centers)
-    row.write.mode("errorifexists").parquet(summary_path)
+    row.write.mode("append").parquet(summary_path)  # a write that was stopped may have left the same row
     points.unpersist()
-    return spark.read.parquet(summary_path)
+    return spark.read.parquet(summary_path).distinct()

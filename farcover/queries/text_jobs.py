@@ -68,6 +68,11 @@ def cluster_point_lines(
     return spark.read.parquet(f"{out_dir}/summary").select("dataset", *plans.SUMMARY_FIELDS)
 
 
+def cluster_text_files(spark: SparkSession, path: str, out_dir: str, k: int, z: int, num_shards: int, **options) -> DataFrame:
+    """The text job on the point files of one folder, a dataset named after it; ``options`` as in ``cluster_point_lines``."""
+    return cluster_point_lines(point_text.read_point_lines(spark, path), out_dir, k, z, num_shards, **options)
+
+
 def cluster_point_file(
     spark: SparkSession, tables_dir: str, dataset: str = "toy", k: int = 4, z: int = 100, num_shards: int = 4, strict: bool = False
 ) -> DataFrame:

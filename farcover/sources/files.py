@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -17,6 +18,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_versions(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a file of a table is added, removed or written again."""
+    files = spark.read.format("binaryFile").load(path)  # the content is never read
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (none when it does not exist)."""
     p, fs = _fs_path(spark, path)

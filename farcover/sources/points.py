@@ -8,13 +8,31 @@ sets a non-negative ``weight``.  Rows that cannot be points are left out here
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farcover.functions.distance import is_finite
 
 
+def to_points(table: DataFrame, columns: Sequence[str], id_column: str, weight: str | None = None) -> DataFrame:
+    """The rows of any table as points: ``id``, ``features`` from numeric columns in the given order, and ``weight``.
+
+    Rows with a null or non-finite coordinate are left out, as are those with a null, negative or non-finite weight.
+    """
+    numeric = [f.name for f in table.schema if isinstance(f.dataType, T.NumericType)]
+    if not columns or (wrong := [c for c in [*columns, *([weight] if weight else [])] if c not in numeric]):
+        raise ValueError(f"not numeric columns: {wrong}" if columns else "no columns given")
+    value = {c: F.col(f"`{c}`").cast("double") for c in [*columns, *([weight] if weight else [])]}
+    usable = reduce(lambda a, b: a & b, (is_finite(v) for v in value.values()))
+    if weight:
+        usable &= value[weight] >= 0
+    extra = [value[weight].alias("weight")] if weight else []
+    return table.where(usable).select(F.col(f"`{id_column}`").alias("id"), F.array(*(value[c] for c in columns)).alias("features"), *extra)
+
+
 def latest_versions(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The latest delivery of every ride: the row with the largest ``received_ts``.
 

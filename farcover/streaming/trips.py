@@ -207,6 +207,10 @@ def outlier_alerts(stream: DataFrame, centers: list, radius: float, out_dir: str
     return path
 
 
+# date_trunc would shift hours that the session's time zone skips when clocks change.
+PICKUP_HOUR_SQL = "pickup_ts - make_dt_interval(0, 0, minute(pickup_ts), extract(SECOND FROM pickup_ts))"
+
+
 def write_latest_versions(stream: DataFrame, centers: list, out_dir: str) -> str:
     """Keeps every trip's latest version (and its nearest depot) in the state store.
 
@@ -220,7 +224,7 @@ def write_latest_versions(stream: DataFrame, centers: list, out_dir: str) -> str
         F.max(
             F.struct(
                 "received_ts",
-                F.date_trunc("hour", F.col("pickup_ts")).alias("window_start"),
+                F.expr(PICKUP_HOUR_SQL).alias("window_start"),
                 "depot_id",
                 "dist",
             )
