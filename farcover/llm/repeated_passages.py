@@ -91,7 +91,7 @@ def repeated_runs(docs: DataFrame, width: int = 50, bitmap_bits: int = 1 << 26)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["run", "doc_id", "version", "start"])
 
     runs = keyed.mapInArrow(lookups, "run long, doc_id long, version int, start int")
-    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("run", "first")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("run", "first").checkpoint()  # apart from the join, which can then split a run of many documents
     return (
         runs.join(first, "run").where("first < doc_id")
         .groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
