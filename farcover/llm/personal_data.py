@@ -7,18 +7,19 @@ seeds of a bootstrapped search for identifiers that lack such a form:
 2. Patterns and the tokens behind them (instances) make a graph.  A pattern scores by the
    share of its instances that are known identifiers; an instance by the patterns that it is seen
    behind.  A few rounds let confident patterns vouch for instances, and those for further patterns.
-3. Where a pattern of high confidence stands before a token with a digit or an @, that token is an identifier too.
+3. Where a pattern of high confidence stands before a token with a digit or an @, that token is an identifier too,
+   with the groups of digits that follow a number ("017 555 7713").
 
 Everything runs in DataFrame functions.  Positions count code points; ends are exclusive.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farcover import config
+
 KINDS = ("email", "ip", "card", "phone")
 # Private-use characters mark, in a copy of the text, a dot or separator that joins two labels or digits.
 # Joined forms are then plain runs of characters, which take no deep recursion to match however long they are.
@@ -31,7 +32,10 @@ _FORMS = {
     "card": rf"[0-9][0-9{_GAP}]++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_TOKEN = r"[^\x20\x09-\x0D]"
+_BLANK, _TOKEN = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+_MARKED = rf"(?<!{_TOKEN})[^\x20\x09-\x0D0-9@]*+[0-9@]{_TOKEN}*+"  # a word with a digit or an @
+_GROUPS = rf"^(?:\x20++[(]?[0-9]++(?:[().-]++[0-9]++)*+(?=[).,;:!?]*+(?:{_BLANK}|\z)))*+"
+_SLOTS = 1 << 20
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -44,9 +48,9 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _matches(column: str, pattern: str) -> str:
-    """SQL for all leftmost matches of a pattern that do not overlap: their text, start and end, and what stands before them."""
-    found = "transform(hits, (h, i) -> struct(h AS hit, get(ends, i) - length(h) AS start, get(ends, i) AS end, right(get(gaps, i), 80) AS before))"
+def _matches(column: str, pattern: str, more: str = "") -> str:
+    """SQL for all leftmost matches of a pattern that do not overlap: their text, start and end, and further fields."""
+    found = f"transform(hits, (h, i) -> struct(h AS hit, get(ends, i) - length(h) AS start, get(ends, i) AS end{more}))"
     # Ends are running sums, taken a hundred sizes at a time so that many matches stay cheap.
     ends = """transform(sizes, (n, i) -> aggregate(slice(sizes, i div 100 * 100 + 1, i % 100 + 1), 0, (a, x) -> a + x) + get(blocks, i div 100))"""
     sums = "transform(sequence(0, size(sizes) div 100), b -> aggregate(slice(sizes, b * 100 + 1, 100), 0, (a, x) -> a + x))"
@@ -72,7 +76,7 @@ _VALID = {
 
 
 def add_stated_forms(docs: DataFrame, name: str = "found") -> DataFrame:
-    """Adds an array of ``kind``, ``start``, ``end`` and ``before`` (the text in front) by kind, then start.
+    """Adds an array of ``kind``, ``start`` and ``end`` by kind, then start.
 
     E-mail addresses need a dot in the domain; IP addresses have parts up to 255; card numbers have 16 to 19 digits and
     a right check digit; phone numbers have a plus sign and 8 to 15 digits.  A null text holds none.
@@ -84,63 +88,87 @@ def add_stated_forms(docs: DataFrame, name: str = "found") -> DataFrame:
     joined = joined.withColumn("__gaps", F.expr(rf"regexp_replace({plain}, '(?<=[0-9])[ -](?=[0-9])', '{_GAP}')"))
     source = {"email": "__dots", "ip": "__dots", "card": "__gaps", "phone": "__text"}
     lists = [
-        f"transform(filter({_matches(source[kind], _FORMS[kind])}, x -> {_VALID[kind]}), x -> struct('{kind}' AS kind, x.start AS start, x.end AS end, x.before AS before))"
+        f"transform(filter({_matches(source[kind], _FORMS[kind])}, x -> {_VALID[kind]}), x -> struct('{kind}' AS kind, x.start AS start, x.end AS end))"
         for kind in KINDS
     ]
     found = joined.withColumns({f"__{kind}": F.expr(f"coalesce({sql}, array())") for kind, sql in zip(KINDS, lists)})
     return found.select(*(f"`{c}`" for c in given.columns if c != name), F.concat(*(f"__{kind}" for kind in KINDS)).alias(name))
 
 
-def _contexts(before: Column) -> Column:
-    """The last two words of a text, in lower case; null if there are fewer."""
-    found = F.regexp_extract(before, rf"({_TOKEN}+\x20{_TOKEN}+)\x20$", 1)
-    return F.when(found != "", F.lower(found))
+def _context(before: str) -> str:
+    """SQL for the last two words of a text that ends in white space: in lower case, one blank apart; null if there are fewer."""
+    last = rf"(?<!{_TOKEN})({_TOKEN}++\x20{_TOKEN}++)\x20\z"
+    return f"nullif(lower(regexp_replace(regexp_extract({before}, {_quoted(last)}, 1), {_quoted(_BLANK + '+')}, ' ')), '')"
+
+
+def _seeds(docs: DataFrame) -> DataFrame:
+    """The stated finds that two words stand before: ``key`` (of the text), ``start``, ``kind``, ``pattern`` and ``instance``."""
+    finds = docs.where("size(found) > 0").select("text", F.sha2("text", 256).alias("key"), F.explode("found").alias("s"))
+    finds = finds.select("key", "s.*", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("instance"), F.expr("substring(text, 1, s.start)").alias("before"))
+    # The last characters tell the context, unless its words are very long or begin the text.
+    whole_words = f"regexp_extract(right(before, 200), {_quoted(_BLANK + '(?s:.*)')}, 0)"
+    near = f"if(length(before) > 200, {_context(whole_words)}, NULL)"
+    pattern = f"if(right(before, 1) RLIKE {_quoted(_BLANK)}, coalesce({near}, {_context('before')}), NULL)"
+    return finds.select("key", "start", "kind", F.expr(pattern).alias("pattern"), "instance").where("pattern IS NOT NULL")
 
 
-def learn_patterns(docs: DataFrame, least_seeds: int = 5, least_score: float = 0.8, rounds: int = 3, most: int = 1000) -> dict[str, list[str]]:
-    """The word pairs that announce identifiers, by kind.
+def learned_finds(docs: DataFrame, least_seeds: int = 5, least_score: float = 0.8, rounds: int = 3, most: int = 1000) -> DataFrame | None:
+    """Words that a pattern announces as identifiers: ``key`` (the text's SHA-256), ``kind``, ``start`` and ``end``; None without patterns.
 
     ``docs`` has ``text`` and ``found`` (see ``add_stated_forms``).  A pattern stands before at least ``least_seeds``
-    different finds of the kind; the ``most`` frequent ones are weighed, so what is broadcast and collected is bounded.
+    different finds of the kind.  The ``most`` frequent ones are weighed.
     """
-    seed = F.struct(F.col("seed.kind").alias("kind"), _contexts(F.col("seed.before")).alias("pattern"), F.expr("substring(text, seed.start + 1, seed.end - seed.start)").alias("instance"))
-    seeds = docs.select("text", F.explode("found").alias("seed")).select(seed.alias("s")).select("s.*").where("pattern IS NOT NULL").distinct().checkpoint()
-    patterns = seeds.groupBy("kind", "pattern").count().where(F.col("count") >= least_seeds).orderBy(F.desc("count"), "kind", "pattern").limit(most)
-    patterns = patterns.select("kind", "pattern").checkpoint()
+    seeds = _seeds(docs).groupBy("key", "start", "kind", "pattern", "instance").count().checkpoint()
+    patterns = seeds.groupBy("kind", "pattern").agg(F.countDistinct("instance").alias("seeds"), F.sum("count").alias("known")).where(F.col("seeds") >= least_seeds)
+    patterns = patterns.orderBy(F.desc("seeds"), "kind", "pattern").limit(most).drop("seeds").checkpoint()
     if patterns.isEmpty():
-        return {}
-    words = docs.select(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+").alias("words"))
-    triples = words.select(F.explode(F.expr("transform(sequence(1, greatest(size(words) - 2, 1)), i -> struct(lower(concat_ws(' ', slice(words, i, 2))) AS pattern, get(words, i + 1) AS instance))")).alias("t")).select("t.*")
-    edges = triples.join(F.broadcast(patterns), "pattern").groupBy("kind", "pattern", "instance").count().checkpoint()
-    known = seeds.select("kind", "instance").distinct().withColumn("score", F.lit(1.0))
-    scored = None
-    for _ in range(rounds):
-        weighed = edges.join(known, ["kind", "instance"], "left")
-        scored = weighed.groupBy("kind", "pattern").agg((F.sum(F.col("count") * F.coalesce("score", F.lit(0.0))) / F.sum("count")).alias("weight"))
-        vouched = edges.where(r"instance RLIKE '[0-9@]'").join(scored, ["kind", "pattern"]).groupBy("kind", "instance").agg(F.max("weight").alias("score"))
-        known = seeds.select("kind", "instance", F.lit(1.0).alias("score")).union(vouched).groupBy("kind", "instance").agg(F.max("score").alias("score")).checkpoint()
-    found: dict[str, list[str]] = {}
-    for row in scored.where(F.col("weight") >= least_score).orderBy("kind", "pattern").collect():
-        found.setdefault(row.kind, []).append(row.pattern)
-    return found
+        return None
+    # A table of bounded size sorts out most words before they are shuffled; the joins behind it are exact.
+    slot = F.pmod(F.xxhash64("pattern"), F.lit(_SLOTS))
+    slots, wanted = F.broadcast(patterns.select(slot.alias("slot")).distinct()), patterns.select("pattern").distinct()
+    behind_wanted = lambda table: table.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+
+    words = docs.select(F.split(F.lower("text"), f"{_BLANK}+").alias("words")).where("size(words) > 2")
+    pairs = "transform(sequence(0, size(words) - if(element_at(words, -1) = '', 4, 3)), i -> concat(get(words, i), ' ', get(words, i + 1)))"
+    pairs = words.where("size(words) > 3 OR element_at(words, -1) != ''").select(F.explode(F.expr(pairs)).alias("pattern"))
+    totals = behind_wanted(pairs).groupBy("pattern").agg(F.count("*").alias("total")).join(wanted, "pattern", "left_semi")
+    patterns = patterns.join(totals, "pattern").checkpoint()
+
+    # Matches are whole words, so the last two of them and what lies between hold the two words before the next.
+    before = ", concat_ws('', get(hits, i - 2), get(gaps, i - 1), get(hits, i - 1), get(gaps, i)) AS before"
+    marked = f"transform({_matches('text', _MARKED, before)}, x -> struct(x.hit AS instance, x.start AS start, x.end AS end, {_context('x.before')} AS pattern))"
+    marked = docs.where("text RLIKE '[0-9@]'").select(F.sha2("text", 256).alias("key"), F.explode(F.expr(f"filter({marked}, x -> x.pattern IS NOT NULL)")).alias("x"))
+    marked = behind_wanted(marked.select("key", "x.*")).groupBy("key", "start", "end", "pattern", "instance").count()
+    marked = marked.join(wanted, "pattern", "left_semi").join(seeds, ["key", "start"], "left_anti").checkpoint()
+
+    edges = marked.groupBy("pattern", "instance").agg(F.sum("count").alias("count")).join(patterns.select("kind", "pattern"), "pattern").checkpoint()
+    scored = patterns.withColumn("weight", F.col("known") / F.col("total"))
+    for _ in range(rounds - 1):
+        vouched = edges.join(scored.select("kind", "pattern", "weight"), ["kind", "pattern"]).groupBy("kind", "instance").agg(F.max("weight").alias("score"))
+        gained = edges.join(vouched, ["kind", "instance"]).groupBy("kind", "pattern").agg(F.sum(F.col("count") * F.col("score")).alias("gained"))
+        scored = patterns.join(gained, ["kind", "pattern"], "left").withColumn("weight", (F.col("known") + F.coalesce("gained", F.lit(0.0))) / F.col("total")).checkpoint()
+    return marked.join(scored.where(F.col("weight") >= least_score).select("kind", "pattern"), "pattern").select("key", "kind", "start", "end")
 
 
 def find_personal_data(docs: DataFrame, name: str = "spans") -> DataFrame:
     """Adds all spans, as an array of ``kind``, ``start`` and ``end`` by kind (as in ``KINDS``), then start; and ``stated``, those of a stated form."""
     kept = [c for c in docs.columns if c not in (name, "stated")]
     found = add_stated_forms(docs.select(*(f"`{c}`" for c in kept)), "__found")
-    patterns = learn_patterns(found.select("text", F.col("__found").alias("found")))
-    stated = "transform(__found, x -> struct(x.kind AS kind, x.start AS start, x.end AS end))"
-    lists = []
-    for kind in KINDS:
-        own = f"filter({stated}, s -> s.kind = '{kind}')"
-        if kind in patterns:
-            words = "|".join(re.sub(r"([^\w ])", r"\\\1", p) for p in patterns[kind])
-            form = rf"(?<=(?<!{_TOKEN})(?iu:{words})\x20){_TOKEN}*[0-9@]{_TOKEN}*"
-            new = f"filter({_matches('text', form)}, x -> NOT exists(__found, s -> s.start < x.end AND x.start < s.end))"
-            own = f"array_sort(concat({own}, coalesce(transform({new}, x -> struct('{kind}' AS kind, x.start AS start, x.end AS end)), array())))"
-        lists.append(own)
-    return found.select(*(f"`{c}`" for c in kept), F.expr(f"concat({', '.join(lists)})").alias(name), F.expr(stated).alias("stated"))
+    learned = learned_finds(found.select("text", F.col("__found").alias("found")))
+    if learned is None:
+        return found.select(*(f"`{c}`" for c in kept), F.col("__found").alias(name), F.col("__found").alias("stated"))
+    learned = learned.groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("kind", "start", "end")).alias("__learned")).checkpoint()
+    if learned.count() <= config.broadcast_max_rows(docs.sparkSession):
+        learned = F.broadcast(learned)
+    found = found.withColumn("__key", F.sha2("text", 256)).join(learned, "__key", "left")
+    # A number goes on with the groups of digits behind it, up to the next stated find.
+    reach = "coalesce(array_min(transform(filter(__found, s -> s.start >= x.end), s -> s.start)), length(text)) - x.end"
+    more = f"if(substring(text, x.start + 1, x.end - x.start) RLIKE '^[+]?[(]?[0-9][0-9().-]*$', length(regexp_extract(substring(text, x.end + 1, {reach}), {_quoted(_GROUPS)}, 0)), 0)"
+    new = f"transform(filter(__learned, x -> NOT exists(__found, s -> s.start < x.end AND x.start < s.end)), x -> struct(x.kind AS kind, x.start AS start, x.end + {more} AS end))"
+    both = f"concat(__found, {new})"
+    lists = ", ".join(f"array_sort(filter({both}, s -> s.kind = '{kind}'))" for kind in KINDS)
+    spans = F.expr(f"if(__learned IS NULL, __found, concat({lists}))")
+    return found.select(*(f"`{c}`" for c in kept), spans.alias(name), F.col("__found").alias("stated"))
 
 
 def redact(docs: DataFrame) -> DataFrame:

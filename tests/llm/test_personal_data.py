@@ -49,3 +49,17 @@ def test_contexts_of_known_finds_lead_to_new_ones(spark):
     assert spans[20] == [("email", 16, 29)] and spans[21] == spans[22] == [] and spans[3] == [("email", 16, 38)]
     assert {r.doc_id: r.text for r in redact(docs).collect()}[20] == "Please write to [email] now"
     assert redact(docs.limit(0)).collect() == []
+
+
+def found_in(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: [(s.kind, r.text[s.start : s.end]) for s in r.spans] for r in find_personal_data(docs).collect()}
+
+
+def test_numbers_written_with_blanks_teach_contexts_and_are_found_whole(spark):
+    texts = [f"please call me at +1 (017) 555-77{i} today" for i in range(10, 22)]
+    texts += ["Just call me at 017 555 7713, then wait", "call me at 0175557 3rd floor", "call me at 017 555 10.0.0.1 or so", "we met at 017 555 7713"]
+    spans = found_in(spark, texts)
+    assert spans[0] == [("phone", "+1 (017) 555-7710")]
+    assert spans[12] == [("phone", "017 555 7713")] and spans[13] == [("phone", "0175557")] and spans[15] == []
+    assert spans[14] == [("ip", "10.0.0.1"), ("phone", "017 555")]
