@@ -112,15 +112,15 @@ def _seeds(docs: DataFrame) -> DataFrame:
     return finds.select("key", "start", "kind", F.expr(pattern).alias("pattern"), "instance").where("pattern IS NOT NULL")
 
 
-def learned_finds(docs: DataFrame, least_seeds: int = 5, least_score: float = 0.8, rounds: int = 3, most: int = 1000) -> DataFrame | None:
+def learned_finds(docs: DataFrame, least_seeds: int = 5, least_score: float = 0.8, rounds: int = 3) -> DataFrame | None:
     """Words that a pattern announces as identifiers: ``key`` (the text's SHA-256), ``kind``, ``start`` and ``end``; None without patterns.
 
     ``docs`` has ``text`` and ``found`` (see ``add_stated_forms``).  A pattern stands before at least ``least_seeds``
-    different finds of the kind.  The ``most`` frequent ones are weighed.
+    different finds of the kind.  All such patterns are weighed.
     """
     seeds = _seeds(docs).groupBy("key", "start", "kind", "pattern", "instance").count().checkpoint()
     patterns = seeds.groupBy("kind", "pattern").agg(F.countDistinct("instance").alias("seeds"), F.sum("count").alias("known")).where(F.col("seeds") >= least_seeds)
-    patterns = patterns.orderBy(F.desc("seeds"), "kind", "pattern").limit(most).drop("seeds").checkpoint()
+    patterns = patterns.drop("seeds").checkpoint()
     if patterns.isEmpty():
         return None
     # A table of bounded size sorts out most words before they are shuffled; the joins behind it are exact.

@@ -63,3 +63,10 @@ def test_numbers_written_with_blanks_teach_contexts_and_are_found_whole(spark):
     assert spans[0] == [("phone", "+1 (017) 555-7710")]
     assert spans[12] == [("phone", "017 555 7713")] and spans[13] == [("phone", "0175557")] and spans[15] == []
     assert spans[14] == [("ip", "10.0.0.1"), ("phone", "017 555")]
+
+
+def test_rare_contexts_count_beside_any_number_of_frequent_ones(spark):
+    texts = [" ; ".join(f"p{'abcdefghij'[c // 100]}{'abcdefghij'[c // 10 % 10]} q{'abcdefghij'[c % 10]} u{i}@mail.example.com" for c in range(1000)) for i in range(6)]
+    texts += [f"reach out u{i}@mail.example.com" for i in range(5)] + [f"my box +1 (017) 555-77{i}" for i in range(10, 15)]
+    spans = found_in(spark, [*texts, "reach out anna(at)home7", "my box 0175557713"])
+    assert spans[16] == [("email", "anna(at)home7")] and spans[17] == [("phone", "0175557713")]
