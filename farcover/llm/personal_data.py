@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, card and phone numbers have forms of their own.  These finds are the
 seeds of a bootstrapped search for identifiers that lack such a form:
 
-1. Seeds induce lexical patterns: the two words in front of them ("write to").
+1. Seeds induce lexical patterns: the two words in front of them ("write to"), whatever white space parts them.
 2. Patterns and the tokens behind them (instances) make a graph.  A pattern scores by the
    share of its instances that are known identifiers; an instance by the patterns that it is seen
    behind.  A few rounds let confident patterns vouch for instances, and those for further patterns.
@@ -97,7 +97,7 @@ def add_stated_forms(docs: DataFrame, name: str = "found") -> DataFrame:
 
 def _context(before: str) -> str:
     """SQL for the last two words of a text that ends in white space: in lower case, one blank apart; null if there are fewer."""
-    last = rf"(?<!{_TOKEN})({_TOKEN}++\x20{_TOKEN}++)\x20\z"
+    last = rf"(?<!{_TOKEN})({_TOKEN}++{_BLANK}++{_TOKEN}++){_BLANK}++\z"
     return f"nullif(lower(regexp_replace(regexp_extract({before}, {_quoted(last)}, 1), {_quoted(_BLANK + '+')}, ' ')), '')"
 
 

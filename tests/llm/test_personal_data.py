@@ -70,3 +70,9 @@ def test_rare_contexts_count_beside_any_number_of_frequent_ones(spark):
     texts += [f"reach out u{i}@mail.example.com" for i in range(5)] + [f"my box +1 (017) 555-77{i}" for i in range(10, 15)]
     spans = found_in(spark, [*texts, "reach out anna(at)home7", "my box 0175557713"])
     assert spans[16] == [("email", "anna(at)home7")] and spans[17] == [("phone", "0175557713")]
+
+
+def test_contexts_hold_across_any_white_space(spark):
+    texts = [f"please write{gap}to{gap}user{i}@mail.example.com" for i, gap in enumerate([" ", "\n", "\t", "  ", "\r\n", " \n "])]
+    spans = found_in(spark, [*texts, "please write to\nanna(at)home7", "write\t to  anna(at)home8 \n", "write to anna(at)home9"])
+    assert [spans[i] for i in (6, 7, 8)] == [[("email", f"anna(at)home{n}")] for n in (7, 8, 9)]
