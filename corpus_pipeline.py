@@ -15,9 +15,15 @@ from farcover.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told; those without a letter go."""
+    """Keeps documents whose language can be told; those without a letter go.
+
+    Where no document with a letter has a label in ``lang``, no language can be learned, and all documents with a letter stay.
+    """
     config.ship_package(spark)
-    judged = language_profiles.identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), language_profiles.train_profiles(docs))
+    profiles = language_profiles.train_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_profiles.identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), profiles)
     kept = judged.where(F.col("lang_pred") != language_profiles.UNDETERMINED).drop("lang_pred", "score")
     return kept.withColumnsRenamed({"__lang_pred": "lang_pred", "__score": "score"})
 

@@ -15,3 +15,8 @@ def test_stages_apply_in_turn(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 2, 6}
     cut = {r.doc_id: r for r in corpus_pipeline.without_repeated_passages(spark, docs, "").collect()}
     assert cut[2].text == text(7, 250) and cut[2].n_chars == len(cut[2].text) and 5 not in cut and cut[1].text == rows[0][1]
+
+
+def test_documents_without_any_label_stay_if_they_have_a_letter(spark):
+    docs = spark.createDataFrame([(1, "some clean words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
