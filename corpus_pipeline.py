@@ -29,11 +29,23 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near-duplicates."""
+    """Keeps one document, that with the smallest id, of each group of near-duplicates.
+
+    Ids may repeat or be null: a document is known by its id and text together, and rows that share both count as one.
+    """
     config.ship_package(spark)
-    classes = jaccard_join.near_duplicates(docs)
-    spare = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    columns = [f"`{c}`" for c in docs.columns]
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    classes = jaccard_join.near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("__key"), "class_id").agg(F.count("*").alias("rows")).checkpoint()
+    ids = keyed.groupBy("__key").agg(F.min("doc_id").alias("id"))
+    smallest = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "__key", "rows")).alias("kept")
+    kept = classes.join(ids, "__key").groupBy("class_id").agg(smallest).select("kept.__key", "kept.rows").checkpoint()
+    spare = classes.select("__key").join(kept, "__key", "left_anti")
+    repeated = kept.where("rows > 1").select("__key")
+    if repeated.isEmpty():
+        return keyed.join(spare, "__key", "left_anti").select(*columns)
+    single = keyed.join(spare.union(repeated), "__key", "left_anti")
+    return single.unionByName(keyed.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])).select(*columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

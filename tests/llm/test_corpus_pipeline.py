@@ -20,3 +20,10 @@ def test_stages_apply_in_turn(spark, tmp_path):
 def test_documents_without_any_label_stay_if_they_have_a_letter(spark):
     docs = spark.createDataFrame([(1, "some clean words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_null(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (2, text("a")), (2, text("b")), (3, text("c")), (3, text("c")), (None, text("d")), (None, text("d")), (None, text("e")), (None, text("a"))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", None), ("e", None)]
