@@ -53,6 +53,17 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` consecutive bytes; only its high bits are well spread (see ``mix``)."""
+    count = len(text) - size + 1
+    if count < 1:
+        return np.empty(0, np.uint64)
+    _grow_powers(len(text) + 1)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_BYTES[text] * _powers[: len(text)], out=sums[1:])
+    return (sums[size:] - sums[:count]) * _inverses[:count]
+
+
 def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word, in bytes."""
     inside = np.zeros(len(text) + 2, np.int8)
@@ -61,6 +72,19 @@ def word_bounds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def token_bounds(text: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each maximal run of the bytes that ``inside``, a table of 256 booleans, allows."""
+    run = np.zeros(len(text) + 2, np.int8)
+    run[1:-1] = inside[text]
+    edges = np.flatnonzero(np.diff(run))
+    return edges[::2], edges[1::2]
+
+
+def token_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes between each pair of bounds."""
+    return _run_hashes(_BYTES[text], starts, ends)
+
+
 def word_hashes(text: np.ndarray) -> np.ndarray:
     """One hash for each word, in order."""
     starts, ends = word_bounds(text)

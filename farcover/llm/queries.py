@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farcover import config
-from farcover.llm import jaccard_join, katz_model, language_profiles, packing, personal_data, piece_encoding, repeated_passages, vector_search
+from farcover.llm import collocations, jaccard_join, katz_model, language_profiles, lexical_search, packing, personal_data, piece_encoding, repeated_passages, repeated_strings, vector_search
 from farcover.sources.tables import read_table
 
 
@@ -83,3 +83,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = katz_model.score(docs, model, "doc_id")
     held_out = _fold(scores, 5) == 1
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its terms."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "benchmark"), _table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once every string of 200 bytes that occurs more than once is cut, wherever it stands."""
+    cut = repeated_strings.remove_repeated_strings(_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
