@@ -39,7 +39,7 @@ def _words(text: np.ndarray, language: str) -> tuple[np.ndarray, np.ndarray, np.
     starts, ends = token_bounds(text, _INSIDE)
     name = np.frombuffer(language.encode(), np.uint8)
     own = token_hashes(name, np.array([0]), np.array([len(name)]))
-    return text, starts, ends, mix(token_hashes(text, starts, ends) ^ own) | np.uint64(1)  # 0 is the gap between pieces
+    return text, starts, ends, mix(token_hashes(text, starts, ends) * np.uint64(3) + own) | np.uint64(1)  # 0 is the gap between pieces
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:

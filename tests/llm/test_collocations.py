@@ -47,6 +47,7 @@ def test_agrees_with_plain_count(spark):
     for i in range(300):
         words = [w + rng.choice([" ", "  ", "\t", " ", ", ", ".", "\n"]) for _ in range(rng.randrange(12)) for w in rng.choice([phrase, phrase[1:], [rng.choice(vocabulary)], [rng.choice(vocabulary)]])]
         rows.append(("".join(words), rng.choice(["de", "en", None, "und"]), i))
+    rows += [("de en " * 20, "en", 0), ("en de " * 30, "de", 0)]  # words that are also names of languages
     docs = spark.createDataFrame(rows + rows[5:9], "text string, lang string, rank int")
     for best, bits in ((2000, 1 << 20), (7, 64)):  # a full bitmap changes nothing
         got = mine_collocations(docs, best=best, bitmap_bits=bits).collect()
