@@ -6,11 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest group (shard or key) handed to one grouped Arrow task.  Larger
-# groups take the distributed iterative plan instead.
-GROUP_MAX_ROWS_CONF = "farcover.group.maxRows"
-GROUP_MAX_ROWS_DEFAULT = 1_000_000
-
 # Largest weighted table solved by the round-2 kernel in one Arrow task
 # (its cost grows with the square of the rows).  Larger tables are solved
 # by the distributed greedy cover.
@@ -25,8 +20,8 @@ BROADCAST_MAX_ROWS_DEFAULT = 200_000
 LITERAL_CENTERS_MAX_CONF = "farcover.literalCenters.maxRows"
 LITERAL_CENTERS_MAX_DEFAULT = 4096
 
-# Candidates a whole-table farthest-first pass collects to keep picking on the
-# driver (rows of id and features; the picks stay exact whatever the value).
+# Candidates that a farthest-first pass brings together to keep picking among
+# (rows of id and features; the picks stay exact whatever the value).
 FARTHEST_FIRST_CANDIDATES_CONF = "farcover.farthestFirst.candidates"
 FARTHEST_FIRST_CANDIDATES_DEFAULT = 1024
 
@@ -43,10 +38,6 @@ def _int_conf(spark: SparkSession, key: str, default: int) -> int:
     return default if value in (None, "") else int(value)
 
 
-def group_max_rows(spark: SparkSession) -> int:
-    return _int_conf(spark, GROUP_MAX_ROWS_CONF, GROUP_MAX_ROWS_DEFAULT)
-
-
 def solver_max_rows(spark: SparkSession) -> int:
     return _int_conf(spark, SOLVER_MAX_ROWS_CONF, SOLVER_MAX_ROWS_DEFAULT)
 

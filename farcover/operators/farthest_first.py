@@ -6,15 +6,10 @@ farthest (by squared distance) from its nearest earlier pick, the earliest
 winning ties.  Picking stops after m picks or when that distance is 0, so
 groups with fewer than m distinct points give fewer rows and no padding.
 
-Two physical plans give identical rows:
-
-* **grouped**: every group whose counted size is within
-  ``farcover.group.maxRows`` is handed whole to one Arrow task running the
-  NumPy kernel: one shuffle, O(n*m*d) per group;
-* **iterative**: larger groups (a hot key, or the whole table) keep a running
-  nearest-pick distance per point in a persisted DataFrame and take one
-  aggregation per pick, so no task ever holds a whole group.  Lineage is cut
-  with reliable checkpoints every few picks.
+A group that fits a task is picked from in one go, by a NumPy kernel.  Larger
+ones, such as a hot key or the whole table, send only their farthest points to a
+task, which picks among them for as long as nothing left out can be farther; a
+few passes over the points then give the same picks.  Null is a key like any other.
 """
 
 from __future__ import annotations
@@ -24,16 +19,20 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farcover import config
-from farcover.functions.distance import squared_distance, squared_distance_to_literal
+from farcover.functions.distance import squared_distance_to_literal
 from farcover.functions.hashing import DEFAULT_SEED, point_hash
 from farcover.operators import _arrow, kernels
+from farcover.operators.nearest import assign_nearest_by_key
+from farcover.operators.scoring import join_by_key
 
 ORDER = ["_h", "id", "features"]
+# Coordinates that one task holds at most (32 MB).
+TASK_VALUES = 1 << 22
 
 
 def _field_type(df: DataFrame, name: str) -> T.DataType:
@@ -102,104 +101,65 @@ def _to_arrow(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"unsupported group column type {dt}")
 
 
-def _materialized(df: DataFrame, step: int, every: int) -> DataFrame:
-    """Persists and computes ``df``; every ``every`` steps also cuts its lineage."""
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    if step % every == 0:
-        durable = df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
-        durable.count()
-        df.unpersist()
-        return durable
-    return df
+def _by_passes(df: DataFrame, m: int | str, group: list[str], weight: str | None) -> DataFrame:
+    """Farthest-first for many groups of any size at once, exact, with a few passes over the points.
 
-
-def _best_per_group(state: DataFrame, group: list[str], primary: Column, descending: bool, n_groups: int, bcast: int) -> DataFrame:
-    """Per group, the row best by ``primary`` then earliest by (h, id, features).
-
-    Two hash-friendly passes instead of one sort: the best primary value per
-    group, then the few rows that reach it, of which the earliest wins.
-    """
-    keyed = state.withColumn("_p", primary)
-    agg = F.max("_p") if descending else F.min("_p")
-    best = keyed.groupBy(*group).agg(agg.alias("_best"))
-    best = F.broadcast(best) if n_groups <= bcast else best
-    tied = keyed.join(best, on=group).filter(F.col("_p") == F.col("_best"))
-    first = F.min(F.struct(*[F.col(c) for c in ORDER], F.col("_p")))
-    return tied.groupBy(*group).agg(first.alias("_b")).select(
-        *group, *[F.col(f"_b.{c}").alias(c) for c in ORDER], F.col("_b._p").alias("_p")
-    )
-
-
-def _iterative(df: DataFrame, m: int | str, group: list[str], weight: str | None, dim: int | None) -> DataFrame:
-    """Farthest-first per group without holding any group in one task (for groups too large for one).
-
-    The state keeps every point's running squared distance to its group's
-    nearest pick; each round finds every group's next pick with two hash
-    aggregations and applies it with a join on the group key.
+    Each pass gives every point its nearest pick so far, brings each group's farthest points together (a
+    bounded number) and goes on picking among them.  Points left out are no farther than the last one
+    brought along, and distances only shrink, so a candidate strictly farther than that is the true next pick.
+    The farthest point of a pass always is.  Nothing but the picks is carried from pass to pass.
     """
     spark = df.sparkSession
     config.checkpoint_dir(spark)
-    every = config.checkpoint_every(spark)
-    bcast = config.broadcast_max_rows(spark)
-    keep = group + ORDER + ([weight] if weight not in (None, "_count") else [])
-    if isinstance(m, str):
-        keep.append(F.col(m).alias("_m"))
-        max_m = int(df.agg(F.max(m)).collect()[0][0] or 0)
-    else:
-        max_m = m
-    state = df.select(*keep)
-    n_groups = state.select(*group).distinct().count()
-
-    def side_of(picked: DataFrame) -> DataFrame:
-        side = picked.select(*group, F.col("features").alias("_pf"))
-        return F.broadcast(side) if n_groups <= bcast else side
-
-    # Pick 0: the first point of each group in order.  Picks (one row per group)
-    # are checkpointed so the next state's plan refers to them as a leaf, not
-    # to the state they came from.
-    first = _best_per_group(state, group, F.col("_h"), False, n_groups, bcast).drop("_p")
-    first = first.withColumn("rank", F.lit(0)).withColumn("d2", F.lit(None).cast("double")).checkpoint(eager=True)
-    picks: list[DataFrame] = [first]
-    state = state.join(side_of(first), on=group, how="left").withColumn(
-        "_d2", squared_distance(F.col("features"), F.col("_pf"), dim)
-    ).withColumn("_own", F.lit(0)).drop("_pf")
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-
-    for rank in range(1, max_m):
-        active = state.filter(F.col("_d2") > 0)
-        if isinstance(m, str):
-            active = active.filter(F.lit(rank) < F.col("_m"))
-        pick = _best_per_group(active, group, F.col("_d2"), True, n_groups, bcast).withColumnRenamed("_p", "d2")
-        pick = pick.withColumn("rank", F.lit(rank)).checkpoint(eager=True)
-        if pick.isEmpty():
+    candidates = config.farthest_first_candidates(spark)
+    schema = _pick_schema(df, group, None)
+    arrow_schema = pa.schema([pa.field(f.name, _to_arrow(f.dataType)) for f in schema.fields])
+    df = df.withColumn("_m", F.col(m) if isinstance(m, str) else F.lit(m)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def leading(points: DataFrame, order: list, rows: int) -> DataFrame:
+        # Parts of a group first, so that no task sees the leading rows of all partitions.
+        for part in ([F.pmod("_h", F.lit(64))], []):
+            place = F.row_number().over(Window.partitionBy(*group, *part).orderBy(*order))
+            points = points.withColumn("_place", place).where(F.col("_place") <= rows)
+        return points
+
+    def go_on(table: pa.Table) -> pa.Table:
+        X, ids, d2 = _arrow.features_matrix(table), _arrow.column_values(table, "id"), _arrow.column_values(table, "d2")
+        beyond = float(d2.min()) if len(d2) > candidates else 0.0
+        order = _arrow.tiebreak_order(_arrow.column_values(table, "_h"), ids, X)
+        order = order[_arrow.column_values(table, "_place")[order] <= candidates]
+        X, ids, d2 = X[order], ids[order], d2[order]
+        rank, picks, distances = table["_picked"][0].as_py(), [], []
+        while rank + len(picks) < table["_m"][0].as_py():
+            j = int(np.argmax(d2))
+            if not d2[j] > (beyond if picks else 0.0):
+                break
+            picks.append(j)
+            distances.append(float(d2[j]))
+            d2 = np.minimum(d2, kernels.sq_dist_to(X, X[j]))
+        columns = _arrow.repeat_keys(table, group, len(picks)) | {
+            "rank": pa.array(np.arange(rank, rank + len(picks), dtype=np.int32)), "id": pa.array(ids[picks].tolist(), arrow_schema.field("id").type),
+            "features": _arrow.list_array(X[picks]), "d2": pa.array(distances, pa.float64()),
+        }
+        return pa.table([columns[f.name] for f in arrow_schema], schema=arrow_schema)
+
+    first = leading(df, ORDER, 1).where("_m > 0")
+    picks = first.select(*group, F.lit(0).alias("rank"), "id", "features", F.lit(None).cast("double").alias("d2")).checkpoint()
+    while True:
+        centers = picks.select(*group, F.col("rank").alias("center_rank"), F.col("id").alias("center_id"), F.col("features").alias("center"))
+        near = assign_nearest_by_key(df, centers, group, by_distance=False)
+        picked = picks.groupBy(*group).agg(F.count("*").alias("_picked"))
+        top = join_by_key(leading(near.where("d2 > 0"), [F.desc("d2"), *ORDER], candidates + 1), picked, group)
+        new = top.where("_picked < _m").groupBy(*group).applyInArrow(go_on, schema).checkpoint()
+        if new.isEmpty():
             break
-        nxt = state.join(side_of(pick), on=group, how="left").withColumn(
-            "_n", squared_distance(F.col("features"), F.col("_pf"), dim)
-        ).drop("_pf")
-        closer = F.coalesce(F.col("_n") < F.col("_d2"), F.lit(False))
-        nxt = nxt.select(
-            *[c for c in state.columns if c not in ("_d2", "_own")],
-            F.when(closer, F.col("_n")).otherwise(F.col("_d2")).alias("_d2"),
-            F.when(closer, F.lit(rank)).otherwise(F.col("_own")).alias("_own"),
-        )
-        nxt = _materialized(nxt, rank, every)
-        state.unpersist()
-        state = nxt
-        picks.append(pick)
-
-    cols = group + ["rank", "id", "features", "d2"]
-    out = picks[0].select(*cols)
-    for p in picks[1:]:
-        out = out.unionByName(p.select(*cols))
+        picks = picks.unionByName(new)
     if weight is not None:
-        wexpr = F.count(F.lit(1)) if weight == "_count" else F.sum(weight)
-        weights = state.groupBy(*group, F.col("_own").alias("rank")).agg(wexpr.alias("weight"))
-        out = out.join(weights, on=group + ["rank"], how="left")
-        out = out.withColumn("weight", F.coalesce(F.col("weight"), F.lit(0).cast(weights.schema["weight"].dataType)))
-    out = out.checkpoint(eager=True)
-    state.unpersist()
-    return out
+        total = F.count("*") if weight == "_count" else F.sum(weight)
+        picks = join_by_key(picks, near.groupBy(*group, F.col("center_rank").alias("rank")).agg(total.alias("weight")), [*group, "rank"], "left")
+        picks = picks.withColumn("weight", F.coalesce("weight", F.lit(0))).checkpoint()
+    df.unpersist()
+    return picks
 
 
 def _apply_picks(state: DataFrame, keep: list[str], pending: list[tuple[int, list[float]]]) -> DataFrame:
@@ -317,11 +277,6 @@ def _empty_picks(df: DataFrame, group: list[str], weight: str | None) -> DataFra
     return df.sparkSession.createDataFrame([], _pick_schema(df, group, wt))
 
 
-def _dimension(df: DataFrame) -> int | None:
-    row = df.agg(F.min(F.size("features")).alias("lo"), F.max(F.size("features")).alias("hi")).collect()[0]
-    return int(row["lo"]) if row["lo"] is not None and row["lo"] == row["hi"] and row["lo"] > 0 else None
-
-
 def farthest_first_picks(
     points: DataFrame,
     m: int | str,
@@ -335,8 +290,8 @@ def farthest_first_picks(
     Returns group columns, rank, id, features, d2 (squared distance to the
     nearest earlier pick when picked; NULL for rank 0) and, when ``weight`` is
     given, the weight of the points whose nearest pick it is (``"_count"``
-    counts points).  ``plan`` forces "grouped" or "iterative"; "auto" counts the
-    groups and sends each to the plan that fits it.
+    counts points).  ``plan`` "grouped" hands every group to one task whatever
+    its size; "auto" measures them first.
     """
     if isinstance(m, int) and m < 1:
         raise ValueError("m must be at least 1")
@@ -359,28 +314,18 @@ def farthest_first_picks(
         wtype = T.DoubleType()
         df = df.withColumn(weight, F.col(weight).cast("double"))
 
-    if plan == "grouped" or (plan == "auto" and group and _all_groups_fit(df, group, config.group_max_rows(spark))):
-        return _grouped(df, m, group, weight, wtype)
-    if not group:
+    if not group and plan != "grouped":
         if isinstance(m, str):
             raise ValueError("a per-group number of picks needs group columns")
         return _whole_table(df, m, weight)
-    if plan == "iterative":
-        return _iterative(df, m, group, weight, _dimension(df))
-    # Mixed: small groups in Arrow tasks, the large ones iteratively.
-    cap = config.group_max_rows(spark)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.filter(F.col("_n") > cap).select(*group).persist(StorageLevel.MEMORY_AND_DISK)
-    small_part = df.join(large, on=group, how="left_anti")
-    large_part = df.join(F.broadcast(large), on=group, how="left_semi")
-    small = _grouped(small_part, m, group, weight, wtype)
-    big = _iterative(large_part, m, group, weight, _dimension(large_part))
-    return small.unionByName(big)
-
-
-def _all_groups_fit(df: DataFrame, group: list[str], cap: int) -> bool:
-    row = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).collect()[0][0]
-    return row is None or row <= cap
+    if plan == "grouped":
+        return _grouped(df, m, group, weight, wtype)
+    sizes = df.groupBy(*group).agg(F.sum(F.size("features")).alias("_values"))
+    large = sizes.where(F.col("_values") > TASK_VALUES).select(*group).checkpoint()  # few: each holds that much
+    if large.isEmpty():
+        return _grouped(df, m, group, weight, wtype)
+    small = _grouped(join_by_key(df, large, group, "left_anti"), m, group, weight, wtype)
+    return small.unionByName(_by_passes(join_by_key(df, large, group, "left_semi"), m, group, weight))
 
 
 def farthest_first(points: DataFrame, m: int, seed: int = DEFAULT_SEED, plan: str = "auto") -> DataFrame:

@@ -6,7 +6,7 @@ A center set is a small table with ``center_rank`` (earlier wins ties),
 literals, so the points are never shuffled and every distance stays in
 whole-stage codegen.  A larger one is packed into one array that joins every point.  Center sets keyed by a column (one set per base, per
 event type, ...) are packed into one array per key and joined on the key,
-broadcast when the counted total is small.
+broadcast when its measured size is small.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from farcover.functions.distance import squared_distance, squared_distance_to_li
 from farcover.operators.scoring import join_by_key, one_row_join
 
 
+# Numbers in a keyed center set that is broadcast (32 MB).
+BROADCAST_VALUES = 1 << 22
+
+
 class TooManyCenters(ValueError):
     pass
 
@@ -87,12 +91,11 @@ def assign_nearest(
 def assign_nearest_by_key(points: DataFrame, centers: DataFrame, key: Sequence[str], by_distance: bool = True) -> DataFrame:
     """Nearest center within the point's own key; points of keys without centers are dropped."""
     key = list(key)
-    spark = points.sparkSession
     packed = centers.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct("center_rank", "center_id", "center"))).alias("_cs")
     )
-    total = centers.count()
-    side = F.broadcast(packed) if total <= config.broadcast_max_rows(spark) else packed
+    values = centers.agg(F.sum(F.size("center") + 4)).first()[0] or 0
+    side = F.broadcast(packed) if values <= BROADCAST_VALUES else packed
     joined = join_by_key(points, side, key)
 
     def option(c: Column) -> Column:

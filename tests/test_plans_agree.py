@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farcover import config
-from farcover.operators import cover
+from farcover.operators import cover, farthest_first
 from farcover.operators.coreset import weighted_coreset
 
 
@@ -23,26 +23,24 @@ def keyed_points(spark):
 
 @pytest.fixture()
 def small_limits(spark):
-    spark.conf.set(config.GROUP_MAX_ROWS_CONF, "100")
     spark.conf.set(config.SOLVER_MAX_ROWS_CONF, "60")
     yield
-    spark.conf.unset(config.GROUP_MAX_ROWS_CONF)
     spark.conf.unset(config.SOLVER_MAX_ROWS_CONF)
 
 
-def test_hot_key_coreset_matches_grouped(spark):
-    pts = keyed_points(spark)
-    grouped = weighted_coreset(pts, 12, 2, by=["key"], plan="grouped").collect()
-    spark.conf.set(config.GROUP_MAX_ROWS_CONF, "100")
+@pytest.mark.parametrize(("task_values", "candidates", "weight"), [(200, "1024", None), (0, "7", "worth"), (0, "1", None)])
+def test_large_groups_give_the_picks_of_small_ones(spark, monkeypatch, task_values, candidates, weight):
+    """A hot key alone, and then all groups, are too large for a task; one key is null and positions repeat."""
+    pts = keyed_points(spark).withColumn("key", F.when(F.col("key") != "b", F.col("key"))).withColumn("worth", F.col("id") % 4 / 2)
+    pts = pts.union(pts.limit(60).withColumn("id", F.col("id") + 1000)).withColumn("m", F.when(F.col("key") == "a", 3).otherwise(12)).checkpoint()
+    picks = lambda: sorted(map(str, weighted_coreset(pts, "m", 2, by=["key"], weight=weight).select("key", "shard", "rank", "id", "weight").collect()))
+    expected = picks()
+    monkeypatch.setattr(farthest_first, "TASK_VALUES", task_values)
+    spark.conf.set(config.FARTHEST_FIRST_CANDIDATES_CONF, candidates)
     try:
-        mixed = weighted_coreset(pts, 12, 2, by=["key"]).collect()
+        assert picks() == expected
     finally:
-        spark.conf.unset(config.GROUP_MAX_ROWS_CONF)
-
-    def rows(rs):
-        return sorted((r["key"], r["shard"], r["rank"], r["id"], r["weight"]) for r in rs)
-
-    assert rows(mixed) == rows(grouped)
+        spark.conf.unset(config.FARTHEST_FIRST_CANDIDATES_CONF)
 
 
 def test_large_keys_solve_like_small_ones(spark, small_limits):
