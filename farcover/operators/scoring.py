@@ -56,6 +56,37 @@ def objective(assigned: DataFrame, z: int) -> DataFrame:
     return one_row_join(n, obj).select(F.col("n").cast("bigint"), F.lit(z).cast("int").alias("z"), "objective")
 
 
+def weighted_objective(assigned: DataFrame, z: float, buckets: int = 1024) -> dict:
+    """The smallest ``dist`` beyond which at most ``z`` weight lies: n, total_weight, objective and unserved_weight.
+
+    ``unserved_weight`` is the weight farther out than the objective.  The distances are never sorted: each pass
+    sums the weights of ``buckets`` ranges of distance and goes on in the one range where the sum, taken from
+    the farthest point inwards, passes z.  A range always splits unless it holds a single distance, so a
+    few passes are enough for any table.  Sums are compared after rounding to 6 decimals.
+    Without points n is 0, total_weight 0.0 and the rest None.
+    """
+    _check_z(z)
+    ends = assigned.agg(F.count("*"), F.sum("weight"), F.min("dist"), F.max("dist")).first()
+    found = {"n": ends[0], "total_weight": float(ends[1] or 0), "objective": None, "unserved_weight": None}
+    low, high = ends[2], ends[3]
+    if low is None:
+        return found
+    beyond = 0.0
+    while low < high:
+        place = F.floor((F.col("dist") - F.lit(low)) / F.lit(high - low) * (buckets - 1))
+        ranges = (
+            assigned.where(F.col("dist").between(low, high)).groupBy(place.alias("place"))
+            .agg(F.sum("weight").alias("weight"), F.min("dist").alias("low"), F.max("dist").alias("high"))
+            .orderBy(F.desc("place")).collect()  # at most one row per bucket
+        )
+        for i, row in enumerate(ranges, 1):
+            low, high = row["low"], row["high"]
+            if round(beyond + row["weight"], 6) > z or i == len(ranges):
+                break
+            beyond += row["weight"]
+    return found | {"objective": high, "unserved_weight": min(beyond, float(z))}
+
+
 def objective_by_key(assigned: DataFrame, key: Sequence[str], z: int | str) -> DataFrame:
     """Per key: n and objective with that key's z (an int or a column of ``assigned``)."""
     key = list(key)

@@ -68,9 +68,35 @@ def cluster_point_lines(
     return spark.read.parquet(f"{out_dir}/summary").select("dataset", *plans.SUMMARY_FIELDS)
 
 
-def cluster_text_files(spark: SparkSession, path: str, out_dir: str, k: int, z: int, num_shards: int, **options) -> DataFrame:
-    """The text job on the point files of one folder, a dataset named after it; ``options`` as in ``cluster_point_lines``."""
-    return cluster_point_lines(point_text.read_point_lines(spark, path), out_dir, k, z, num_shards, **options)
+def cluster_text_folder(
+    spark: SparkSession, path: str, out_dir: str, k: int, z: int, num_shards: int, alpha: float = ALPHA, seed: int = SEED, strict: bool = False
+) -> DataFrame:
+    """From a path to a summary: clusters all headerless text point files below it as one dataset.
+
+    Points are known by what their lines say (see ``read_lines_by_content``), so the result does not depend on how the lines
+    are spread over files.  Writes ``quarantine`` (invalid lines with a reason), ``centers`` and ``summary`` to ``out_dir``;
+    ``strict`` fails on the first invalid line instead.  Returns n, n_invalid and the fields of the summary.
+    """
+    plans.validate_parameters(k, z, num_shards, alpha)
+    lines = point_text.read_lines_by_content(spark, path).withColumn("file_path", F.lit("lines"))
+    classified = point_text.classify_point_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = classified.where("reason IS NOT NULL").select("line", "reason")
+    if strict and (first := bad.orderBy("line").first()):
+        raise ValueError(f"invalid point line ({first['reason']}): {first['line']!r}")
+    bad.write.parquet(f"{out_dir}/quarantine")
+    points = classified.where("reason IS NULL").select("id", F.col("_values").alias("features"))
+    summary = summarise_points(points, spark.read.parquet(f"{out_dir}/quarantine").count(), out_dir, k, z, num_shards, alpha, seed)
+    classified.unpersist()
+    return summary
+
+
+def summarise_points(points: DataFrame, n_invalid: int, out_dir: str, k: int, z: int, num_shards: int, alpha: float, seed: int) -> DataFrame:
+    """Writes the ``centers`` and the ``summary`` of valid points, and returns the summary with ``n_invalid`` beside it."""
+    spark = points.sparkSession
+    plans.kcenter_outliers(points, k, z, num_shards, alpha, seed).write.parquet(f"{out_dir}/centers")
+    summary = plans.cluster_summary(points, k, z, num_shards, alpha, seed, centers=spark.read.parquet(f"{out_dir}/centers"))
+    summary.select("n", F.lit(n_invalid).cast("bigint").alias("n_invalid"), *plans.SUMMARY_FIELDS[1:]).write.parquet(f"{out_dir}/summary")
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
 def cluster_point_file(

@@ -26,6 +26,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 # Characters stripped around every field.
 FIELD_PADDING = " \t\r"
+# Copies of a line that are numbered together.
+_STRETCH = 10_000
 
 LINE_SCHEMA = T.StructType(
     [
@@ -155,6 +157,20 @@ def read_point_lines(spark: SparkSession, path: str, dataset: str | None = None)
     return exploded.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def read_lines_by_content(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, or of all files below a folder, with an ``id`` made from their content: ``<number>:<line>``.
+
+    Identical lines are numbered from 0, whichever files they are in, so renaming, splitting, merging or reordering
+    files changes nothing.  Lines end at LF, CR LF or CR, and large files are read in parts.  Copies are counted first
+    and numbered in stretches, so a line repeated any number of times stays spread over tasks.
+    """
+    counted = spark.read.option("recursiveFileLookup", "true").text(path).groupBy(F.col("value").alias("line")).agg(F.count("*").alias("n"))
+    stretches = counted.select("line", "n", F.explode(F.expr(f"sequence(0L, (n - 1) DIV {_STRETCH})")).alias("stretch"))
+    numbers = F.expr(f"sequence(stretch * {_STRETCH}, least(n, (stretch + 1) * {_STRETCH}) - 1)")
+    numbered = stretches.repartition("line", "stretch").select("line", F.explode(numbers).alias("number"))
+    return numbered.select(F.concat(F.col("number").cast("string"), F.lit(":"), "line").alias("id"), "line")
+
+
 def format_point(features: Column) -> Column:
     """Coordinates joined by commas, each written so it parses back to the same double."""
     return F.array_join(F.transform(features, lambda x: x.cast("string")), ",")

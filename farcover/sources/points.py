@@ -8,7 +8,6 @@ sets a non-negative ``weight``.  Rows that cannot be points are left out here
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +16,50 @@ from pyspark.sql import types as T
 from farcover.functions.distance import is_finite
 
 
-def to_points(table: DataFrame, columns: Sequence[str], id_column: str, weight: str | None = None) -> DataFrame:
-    """The rows of any table as points: ``id``, ``features`` from numeric columns in the given order, and ``weight``.
+def classify_rows(table: DataFrame, columns: Sequence[str], id_column: str, weight: str | None = None) -> DataFrame:
+    """Every row of any table as ``id``, ``features``, ``weight`` (where asked for) and ``reason``, which is null for a point.
 
-    Rows with a null or non-finite coordinate are left out, as are those with a null, negative or non-finite weight.
+    ``columns`` names numeric columns, whose values are taken in that order, or a single column of numeric arrays.  The dimension
+    of arrays is their most common length, the shorter one at a tie.  Reasons are ``null``, ``empty`` and ``wrong_length``
+    for arrays, ``bad_value`` for a coordinate that is null or not finite, and ``bad_weight`` for a weight that is null, negative or not finite.
     """
-    numeric = [f.name for f in table.schema if isinstance(f.dataType, T.NumericType)]
-    if not columns or (wrong := [c for c in [*columns, *([weight] if weight else [])] if c not in numeric]):
+    types = {f.name: f.dataType for f in table.schema}
+    arrays = len(columns) == 1 and isinstance(types.get(columns[0]), T.ArrayType) and isinstance(types[columns[0]].elementType, T.NumericType)
+    wrong = [c for c in [*([] if arrays else columns), *([weight] if weight else [])] if not isinstance(types.get(c), T.NumericType)]
+    if wrong or not columns:
         raise ValueError(f"not numeric columns: {wrong}" if columns else "no columns given")
-    value = {c: F.col(f"`{c}`").cast("double") for c in [*columns, *([weight] if weight else [])]}
-    usable = reduce(lambda a, b: a & b, (is_finite(v) for v in value.values()))
+    value = F.col(f"`{columns[0]}`") if arrays else F.array(*(F.col(f"`{c}`").cast("double") for c in columns))
+    extra = [F.col(f"`{weight}`").cast("double").alias("weight")] if weight else []
+    rows = table.select(F.col(f"`{id_column}`").alias("id"), value.cast("array<double>").alias("features"), *extra)
+    reason = F.when(~F.forall("features", is_finite), F.lit("bad_value"))
+    if arrays:
+        size = F.size("features")
+        lengths = rows.where(size > 0).groupBy(size.alias("length")).count()
+        usual = lengths.orderBy(F.desc("count"), "length").first()
+        wrong_length = size != F.lit(usual["length"] if usual else 0)
+        reason = F.when(F.col("features").isNull(), "null").when(size == 0, "empty").when(wrong_length, "wrong_length").otherwise(reason)
     if weight:
-        usable &= value[weight] >= 0
-    extra = [value[weight].alias("weight")] if weight else []
-    return table.where(usable).select(F.col(f"`{id_column}`").alias("id"), F.array(*(value[c] for c in columns)).alias("features"), *extra)
+        reason = F.coalesce(reason, F.when(~(is_finite(F.col("weight")) & (F.col("weight") >= 0)), F.lit("bad_weight")))
+    return rows.withColumn("reason", reason)
+
+
+def check_ids(rows: DataFrame) -> None:
+    """Fails if an ``id`` is null or repeated."""
+    bad = rows.groupBy("id").count().where("id IS NULL OR count > 1").first()
+    if bad:
+        raise ValueError("an id is null" if bad["id"] is None else f"id {bad['id']!r} is repeated")
+
+
+def to_points(table: DataFrame, columns: Sequence[str], id_column: str, weight: str | None = None, strict: bool = False) -> DataFrame:
+    """The valid rows of any table as points: ``id``, ``features`` and ``weight``; see ``classify_rows``, which also tells the others.
+
+    Fails on a null or repeated id, and with ``strict`` on any invalid row.
+    """
+    rows = classify_rows(table, columns, id_column, weight)
+    check_ids(rows)
+    if strict and (bad := rows.where("reason IS NOT NULL").first()):
+        raise ValueError(f"row {bad['id']!r} is no point: {bad['reason']}")
+    return rows.where("reason IS NULL").drop("reason")
 
 
 def latest_versions(trips: DataFrame, columns: Sequence[str]) -> DataFrame:

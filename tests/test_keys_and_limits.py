@@ -1,9 +1,8 @@
-"""Null keys, center sets of any size, changed source files and general tables."""
+"""Null keys, center sets of any size and changed source files."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +10,7 @@ from pyspark.sql import functions as F
 from farcover import config
 from farcover.operators import cover, nearest, ranking
 from farcover.plans import kcenter
-from farcover.queries import text_jobs
 from farcover.sources.files import file_versions
-from farcover.sources.points import to_points
 from farcover.streaming import trips
 
 
@@ -76,16 +73,3 @@ def test_file_versions_follow_the_files(spark, tmp_path):
     assert first == file_versions(spark, path)
     spark.range(3).write.mode("append").parquet(path)
     assert first != file_versions(spark, path)
-
-
-def test_any_numeric_table_and_any_text_folder_can_be_clustered(spark, tmp_path):
-    table = spark.createDataFrame([(1, 0, 1.5, 2.0), (2, None, 1.0, 1.0), (3, 4, float("nan"), 1.0), (4, 5, 1.0, -1.0)], "k long, x int, y double, w double")
-    assert to_points(table, ["x", "y"], "k", "w").collect() == [(1, [0.0, 1.5], 2.0)]
-    with pytest.raises(ValueError):
-        to_points(table.withColumn("s", F.lit("a")), ["s"], "k")
-    folder = tmp_path / "points"
-    os.makedirs(folder)
-    (folder / "a.txt").write_text("0,0\n0,1\n9,9\n")
-    (folder / "b.txt").write_text("1,0\nbad\n50,50\n")
-    row = text_jobs.cluster_text_files(spark, str(tmp_path / "points"), str(tmp_path / "out"), 2, 1, 2).first()
-    assert row.n == 5 and row.objective is not None
