@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farcover.llm._bitmap import may_hold, share_bitmap
+from farcover.llm._files import stored
 from farcover.llm._words import mix, token_bounds, token_hashes, utf8_rows
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -140,7 +141,7 @@ def mine_collocations(docs: DataFrame, longest: int = 3, least: int = 10, best:
     contains it has at least ``held_by_longer`` percent of its occurrences.  Null and empty texts hold no words.
     """
     docs = docs.select("text", "lang")
-    occurrences = word_occurrences(docs).checkpoint()
+    occurrences = stored(word_occurrences(docs), "word-occurrences")
     words = _count_words(occurrences).checkpoint()
     tables = [words.where(F.col("n") >= least).select("w1", "n")]
     frequent = []

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farcover.llm._bitmap import may_hold, share_bitmap
+from farcover.llm._files import stored
 from farcover.llm._words import token_bounds, token_hashes, utf8_rows
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -164,7 +165,7 @@ def rank_documents(items: DataFrame, docs: DataFrame, key: str = "item_id", k: i
     """
     spark = docs.sparkSession
     asked = item_terms(items, key).checkpoint()
-    counted = count_terms(docs, asked).checkpoint()
+    counted = stored(count_terms(docs, asked), "term-counts")
     documents, length = counted.agg(F.count("*"), F.sum("n")).first()
     blocks = max(1, math.ceil(asked.count() / block_terms))
     known = asked.join(_document_frequencies(counted), "term").withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks))).checkpoint()
