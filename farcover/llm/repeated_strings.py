@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farcover.llm._bitmap import may_hold, share_bitmap
+from farcover.llm._files import stored
 from farcover.llm._words import gram_hashes, mix, token_hashes, utf8_rows
 
 GRAM = 50  # bytes of an anchor
@@ -149,7 +150,7 @@ def _match_windows(pieces: DataFrame, width: int, keep_first: bool) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*(batch[c].take(own) for c in names), window, pa.array(starts.astype(np.int32))], [*names, "window", "first"])
 
     names = ["anchor", "segment", "doc_id", "row", "at"]
-    windows = pieces.select(*names, "bytes").mapInArrow(split, "anchor long, segment long, doc_id long, row long, at int, window long, first int").checkpoint()
+    windows = stored(pieces.select(*names, "bytes").mapInArrow(split, "anchor long, segment long, doc_id long, row long, at int, window long, first int"), "windows")
     order = F.struct("doc_id", "row", "at")
     known = windows.groupBy("anchor", "window").agg(F.count("*").alias("n"), F.min(order).alias("earliest")).where("n > 1").checkpoint()
     found = windows.join(known, ["anchor", "window"])
@@ -179,9 +180,9 @@ def _bytes_of(docs: DataFrame, wanted: DataFrame, width: int, bits: int) -> Data
 
 def repeated_spans(docs: DataFrame, width: int = 200, keep_first: bool = True, block_bytes: int = 1 << 19, bitmap_bits: int = 1 << 26) -> DataFrame:
     """``row`` and ``spans`` (``start``, ``end``; they may overlap) of what ``remove_repeated_strings`` cuts; ``docs`` has ``doc_id``, ``row`` and ``text``."""
-    rows = _segment_rows(docs, width).checkpoint()
+    rows = stored(_segment_rows(docs, width), "segments")
     shared = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    rows = _held(rows, shared, bitmap_bits).checkpoint()
+    rows = _held(rows, shared, bitmap_bits)
     kinds = rows.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "row", "at")).alias("earliest")).checkpoint()
 
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").checkpoint()
@@ -212,7 +213,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, keep_first: bool
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     own = [c for c in docs.columns if c not in added]
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
-    spans = repeated_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), "text"), width, keep_first, block_bytes, bitmap_bits)
+    spans = repeated_spans(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), "text"), width, keep_first, block_bytes, bitmap_bits).checkpoint()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,7 +229,19 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, keep_first: bool
                 columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in own), *columns], [*own, *added])
 
-    rows = docs.select(*(f"`{c}`" for c in own))
-    joined = rows.withColumn("__row", row).join(spans.select(F.col("row").alias("__row"), F.col("spans").alias("__spans")), "__row", "left").drop("__row")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return joined.mapInArrow(cut, ", ".join([*([fields] if fields else []), "n_bytes long, n_removed long, n_spans long, kept binary"]))
+    rows = docs.select(*(f"`{c}`" for c in own)).withColumn("__row", row)
+    bitmap = share_bitmap(spans, "row", bitmap_bits)
+
+    def part(touched: bool) -> DataFrame:
+        """The texts that may have spans, or those that have none and need not be shuffled."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(bitmap.value, batch["__row"].to_numpy().view(np.uint64)) == touched))
+
+        return rows.mapInArrow(keep, rows.schema)
+
+    touched = part(True).join(spans.select(F.col("row").alias("__row"), F.col("spans").alias("__spans")), "__row", "left")
+    joined = touched.unionByName(part(False), allowMissingColumns=True).drop("__row")
+    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.drop("__row").schema)
+    return joined.mapInArrow(cut, f"{fields}n_bytes long, n_removed long, n_spans long, kept binary")
