@@ -164,7 +164,9 @@ def mine_collocations(docs: DataFrame, longest: int = 3, least: int = 10, best:
     languages = words.groupBy("lang").agg(F.sum("n").alias("n"))
     order = [F.desc("score"), F.desc("a")]
     found = found.join(words.select("w1", "lang"), "w1")
-    found = found.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best).checkpoint()
+    for part in ([F.pmod(F.xxhash64(*_columns(longest)), F.lit(64))], []):  # parts of a language first, so that no task ranks all its phrases
+        found = found.withColumn("rank", F.rank().over(Window.partitionBy("lang", *part).orderBy(*order))).where(F.col("rank") <= best)
+    found = found.checkpoint()
     spellings = _spelled(docs, found.select(F.explode(F.array(*_columns(longest))).alias("word")).where("word IS NOT NULL").distinct(), bitmap_bits).checkpoint()
     for column in _columns(longest):
         found = found.join(spellings.select(F.col("word").alias(column), F.col("spelling").alias(f"s{column}")), column, "left")
