@@ -21,9 +21,10 @@ LITERAL_CENTERS_MAX_CONF = "farcover.literalCenters.maxRows"
 LITERAL_CENTERS_MAX_DEFAULT = 4096
 
 # Candidates that a farthest-first pass brings together to keep picking among
-# (rows of id and features; the picks stay exact whatever the value).
+# (rows of id and features; the picks stay exact whatever the value).  Spark trims
+# groups before a shuffle only where at most 1,000 rows of each are wanted.
 FARTHEST_FIRST_CANDIDATES_CONF = "farcover.farthestFirst.candidates"
-FARTHEST_FIRST_CANDIDATES_DEFAULT = 1024
+FARTHEST_FIRST_CANDIDATES_DEFAULT = 999
 
 # Where jobs write their result tables when no path is given.
 OUTPUT_DIR_CONF = "farcover.output.dir"
