@@ -26,7 +26,8 @@ def sq_dist_to(X: np.ndarray, c: np.ndarray) -> np.ndarray:
     return s
 
 
-def _sq_block(A: np.ndarray, B: np.ndarray) -> np.ndarray:
+def squared_distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of A to every row of B."""
     s = np.zeros((A.shape[0], B.shape[0]), dtype=np.float64)
     for i in range(A.shape[1]):
         t = A[:, i][:, None] - B[:, i][None, :]
@@ -47,7 +48,7 @@ def min_pair_distance(X: np.ndarray, positive_only: bool = False) -> float | Non
         return None
     best = np.inf
     for a, b in _row_blocks(n, n):
-        d = np.sqrt(_sq_block(X[a:b], X))
+        d = np.sqrt(squared_distances(X[a:b], X))
         rows = np.arange(a, b)
         # Only pairs (i, j) with j > i: each unordered pair once, never a row with itself.
         upper = np.arange(n)[None, :] > rows[:, None]
@@ -118,7 +119,7 @@ def _ball_weights(X, w, cand_idx, nb_idx, radius) -> np.ndarray:
     Xn = X[nb_idx]
     wn = w[nb_idx]
     for a, b in _row_blocks(cand_idx.shape[0], nb_idx.shape[0]):
-        inside = np.sqrt(_sq_block(X[cand_idx[a:b]], Xn)) < radius
+        inside = np.sqrt(squared_distances(X[cand_idx[a:b]], Xn)) < radius
         out[a:b] = inside.astype(np.float64) @ wn
     return out
 

@@ -4,7 +4,7 @@ A center set is a small table with ``center_rank`` (earlier wins ties),
 ``center_id`` and ``center`` (features).  A global set of up to
 ``farcover.literalCenters.maxRows`` rows is collected and inlined as
 literals, so the points are never shuffled and every distance stays in
-whole-stage codegen.  A larger one is packed into one array that joins every point.  Center sets keyed by a column (one set per base, per
+whole-stage codegen.  A larger one meets the points block by block, through an index (see ``center_index``).  Center sets keyed by a column (one set per base, per
 event type, ...) are packed into one array per key and joined on the key,
 broadcast when its measured size is small.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farcover import config
 from farcover.functions.distance import squared_distance, squared_distance_to_literal
+from farcover.operators.center_index import assign_nearest_indexed
 from farcover.operators.scoring import join_by_key, one_row_join
 
 
@@ -73,8 +74,7 @@ def assign_nearest(
     """
     rows = centers if isinstance(centers, list) else literal_centers(centers)
     if rows is None:
-        all_points, all_centers = (df.withColumn("_all", F.lit(1)) for df in (points, centers))
-        return assign_nearest_by_key(all_points, all_centers, ["_all"], by_distance).drop("_all")
+        return assign_nearest_indexed(points, centers, by_distance)
     if not rows:
         raise ValueError("no centers to assign points to")
     best = _nearest_struct("features", rows, by_distance)
