@@ -30,27 +30,14 @@ class Boxes:
     """One block of centers, in rank order within each box."""
 
     def __init__(self, centers: np.ndarray, ranks: np.ndarray):
-        self.centers, self.ranks, self.members = centers, ranks, []
-        parts = [np.argsort(ranks, kind="stable")]
-        while parts:
-            part = parts.pop()
-            if len(part) <= _BOX:
-                self.members.append(part)
-                continue
-            widest = int(np.argmax(np.ptp(centers[part], axis=0)))
-            upper = np.zeros(len(part), bool)
-            upper[np.argsort(centers[part, widest], kind="stable")[len(part) // 2 :]] = True
-            parts += [part[upper], part[~upper]]
+        order = np.argsort(ranks, kind="stable")
+        self.centers, self.ranks, self.members = centers, ranks, [order[box] for box in kernels.split_boxes(centers[order], _BOX)]
         self.low = np.array([centers[m].min(axis=0) for m in self.members])
         self.high = np.array([centers[m].max(axis=0) for m in self.members])
 
     def improve(self, points: np.ndarray, key: np.ndarray, rank: np.ndarray, place: np.ndarray, d2: np.ndarray, by_distance: bool) -> None:
         """Updates each point's best distance ``key``, its center's ``rank`` and ``place`` in this block, and ``d2``."""
-        floor = np.zeros((len(points), len(self.members)))
-        for i in range(points.shape[1]):
-            gap = np.maximum(0, np.maximum(self.low[:, i] - points[:, i, None], points[:, i, None] - self.high[:, i]))
-            floor += gap * gap
-        floor *= _SLACK
+        floor = kernels.box_distances(points, points, self.low, self.high)[0] * _SLACK
 
         def look(box: int, rows: np.ndarray) -> None:
             members = self.members[box]

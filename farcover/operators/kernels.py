@@ -9,12 +9,15 @@ first (or is bounded by the parameters, as a coreset is).
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass, field
 
 import numpy as np
 
 # Cells of a pairwise block; keeps a block of distances near 32 MB.
 _BLOCK_CELLS = 4_000_000
+# Rows of which all pairs are compared to find the closest.
+_FEW_ROWS = 1024
 
 
 def sq_dist_to(X: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -43,19 +46,97 @@ def _row_blocks(n_rows: int, n_cols: int):
 
 def min_pair_distance(X: np.ndarray, positive_only: bool = False) -> float | None:
     """Smallest distance between two different rows (None with fewer than two rows)."""
-    n = X.shape[0]
-    if n < 2:
+    if X.shape[0] < 2:
+        return None
+    distinct = np.unique(X + 0.0, axis=0)
+    if len(distinct) < len(X) and not positive_only:
+        return 0.0
+    if len(distinct) < 2:
         return None
-    best = np.inf
+    best = _closest_by_grid(distinct, positive_only) if len(distinct) > _FEW_ROWS else np.inf
+    if best == np.inf:
+        best = _closest_of_all(distinct, positive_only)
+    return None if best == np.inf else best
+
+
+def _closest_of_all(X: np.ndarray, positive_only: bool) -> float:
+    n, best = X.shape[0], np.inf
     for a, b in _row_blocks(n, n):
         d = np.sqrt(squared_distances(X[a:b], X))
-        rows = np.arange(a, b)
         # Only pairs (i, j) with j > i: each unordered pair once, never a row with itself.
-        upper = np.arange(n)[None, :] > rows[:, None]
-        mask = upper & (d > 0) if positive_only else upper
-        if mask.any():
-            best = min(best, float(d[mask].min()))
-    return None if best == np.inf else best
+        mask = np.arange(n)[None, :] > np.arange(a, b)[:, None]
+        mask &= (d > 0) | (not positive_only)
+        best = min(best, float(d[mask].min(initial=np.inf)))
+    return best
+
+
+def _closest_by_grid(X: np.ndarray, positive_only: bool) -> float:
+    """The closest pair of many distinct rows, by a grid that shrinks with the best distance found.
+
+    Cells are as wide as that distance, so a closer pair lies in one cell or in two neighbours.  While
+    neighbours within cells are much closer than a cell is wide, the grid is drawn anew.  Cells are known by a hash, and
+    ones that share it only add comparisons.
+    """
+
+    def closest(left: np.ndarray, right: np.ndarray) -> float:
+        total = np.zeros(len(left))
+        for i in range(X.shape[1]):
+            gap = X[left, i] - X[right, i]
+            total += gap * gap
+        d = np.sqrt(total)
+        return float((d[d > 0] if positive_only else d).min(initial=np.inf))
+
+    rows, sides = np.arange(len(X)), np.argsort(-np.ptp(X, axis=0))[:3]
+    factors = np.array([0x9E3779B97F4A7C1, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D])[: len(sides)]
+    best = min(closest(order[1:], order[:-1]) for order in (np.argsort(X[:, i]) for i in sides))
+    width = np.inf
+    while 0 < best < width / 2 and best < np.inf:
+        width = best * (1 + 1e-9)
+        cells = (np.floor(X[:, sides] / width).astype(np.int64) * factors).sum(axis=1)
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        same = cells[1:] == cells[:-1]
+        best = min(best, closest(order[1:][same], order[:-1][same]))
+    if not 0 < best < np.inf:
+        return best
+    for step in itertools.product((0, 1, -1), repeat=len(sides)):
+        if next((s for s in step if s), 1) < 0:
+            continue  # the other half of the neighbours
+        wanted = cells + (np.array(step) * factors).sum()
+        first, last = np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, side="right")
+        if not any(step):
+            first = rows + 1
+        left = rows[first < last]
+        while len(left):
+            best = min(best, closest(order[left], order[first[left]]))
+            first[left] += 1
+            left = left[first[left] < last[left]]
+    return best
+
+
+def split_boxes(X: np.ndarray, most: int) -> list[np.ndarray]:
+    """Rows in groups of up to ``most`` that lie close together, split at the median of the widest side; each in order."""
+    found, parts = [], [np.arange(len(X))]
+    while parts:
+        part = parts.pop()
+        if len(part) <= most:
+            found.append(part)
+            continue
+        widest = int(np.argmax(np.ptp(X[part], axis=0)))
+        upper = np.zeros(len(part), bool)
+        upper[np.argsort(X[part, widest], kind="stable")[len(part) // 2 :]] = True
+        parts += [part[upper], part[~upper]]
+    return found
+
+
+def box_distances(low: np.ndarray, high: np.ndarray, boxes_low: np.ndarray, boxes_high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest squared distance between boxes (rows) and other boxes (columns); a point is a box without extent."""
+    near, far = np.zeros((len(low), len(boxes_low))), np.zeros((len(low), len(boxes_low)))
+    for i in range(low.shape[1]):
+        below, above = boxes_low[:, i] - high[:, i, None], low[:, i, None] - boxes_high[:, i]
+        near += np.maximum(0, np.maximum(below, above)) ** 2
+        far += np.maximum(boxes_high[:, i] - low[:, i, None], high[:, i, None] - boxes_low[:, i]) ** 2
+    return near, far
 
 
 @dataclass
