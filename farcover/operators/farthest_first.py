@@ -321,9 +321,9 @@ def farthest_first_picks(
     if plan == "grouped":
         return _grouped(df, m, group, weight, wtype)
     sizes = df.groupBy(*group).agg(F.sum(F.size("features")).alias("_values"))
-    large = sizes.where(F.col("_values") > TASK_VALUES).select(*group).checkpoint()  # few: each holds that much
-    if large.isEmpty():
+    if (sizes.agg(F.max("_values")).first()[0] or 0) <= TASK_VALUES:
         return _grouped(df, m, group, weight, wtype)
+    large = sizes.where(F.col("_values") > TASK_VALUES).select(*group).checkpoint()  # few: each holds that much
     small = _grouped(join_by_key(df, large, group, "left_anti"), m, group, weight, wtype)
     return small.unionByName(_by_passes(join_by_key(df, large, group, "left_semi"), m, group, weight))
 
