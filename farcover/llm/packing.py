@@ -11,7 +11,6 @@ from __future__ import annotations
 import functools
 import math
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,19 +21,22 @@ from pyspark.sql import functions as F
 
 from farcover.llm._files import shared_file
 
-_WORD = re.compile(r"[^ \n\t\r]+")
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+_MARKS = ".,;:!?$%#*"  # may follow a word of letters without changing its ids
+_JOINED = 256  # words encoded as one text
+_CHARACTERS = 1 << 21  # of several texts encoded together
 
 
 class WordIds(dict):
     """Token ids (little-endian, 32 bits) of white-space separated words.
 
     The tokenizer drops white space before it merges anything, so a text's ids are
-    those of its words in turn.  Each distinct word is encoded once and kept while the worker lives.
+    those of its words in turn.  Each distinct word is encoded once and kept for later texts, up to ``most`` words;
+    rare words fill the table again and again, so a larger one would save little and cost each worker memory.
     Where the tokenizer ignores case and splits letters from punctuation, "Word," shares the ids of "word".
     """
 
-    def __init__(self, model: bytes, most: int = 800_000):
+    def __init__(self, model: bytes, most: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
         from tokenizers import Tokenizer
 
@@ -45,34 +47,56 @@ class WordIds(dict):
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.tokenizer.get_vocab_size())]) if suffix else None
 
     def _parts(self, word: str) -> tuple[str, str]:
-        core, tail = (word[:-1], word[-1]) if self.splits and word[-1] in ".,;:!?" and word[:-1].isalpha() else (word, "")
-        return core.lower() if self.lowers and core.isascii() and core.isalpha() else core, tail
-
-    def _encoded(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word, which for words of letters alone are cut out of the ids of many at once."""
-        if self.closes is not None and all(map(str.isalpha, words)):
-            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        """The word's letters and the marks behind them, where they can be encoded apart; else the word and nothing."""
+        core = word.rstrip(_MARKS) if self.splits else word
+        if not core.isalpha():
+            return word, ""
+        return core.lower() if self.lowers and core.isascii() else core, word[len(core) :]
+
+    def _encode_apart(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _encode_joined(self, words: list[str]) -> None:
+        """Encodes words of letters many at a time and cuts the ids where a word closes."""
+        groups = [words[i : i + _JOINED] for i in range(0, len(words), _JOINED)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
             ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-            if len(ends) == len(words):  # each word closes at least once, so here each closes just once
+            if len(ends) == len(group):  # each word closes at least once, so here each closes just once
                 data = ids.tobytes()
-                return (data[a:b] for a, b in zip([0, *ends], ends))
-        return (np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+                self.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends))))
+            else:
+                self._encode_apart(group)
 
     def add(self, words: set[str]) -> None:
         if len(self) > self.most:
             self.clear()
-        new = {w: self._parts(w) for w in words if w not in self}
-        missing = sorted((p for p in {p for parts in new.values() for p in parts if p} if p not in self), key=str.isalpha)
-        letters = next((i for i, part in enumerate(missing) if part.isalpha()), len(missing))
-        for a, b in [(0, letters), *((i, i + 256) for i in range(letters, len(missing), 256))]:
-            self.update(zip(missing[a:b], self._encoded(missing[a:b])))
-        for word, (core, tail) in new.items():
-            self[word] = self[core] + self[tail] if tail else self[core]
-
-    def encode(self, text: str) -> bytes:
-        words = _WORD.findall(text)
-        self.add(set(words))
-        return b"".join(map(self.__getitem__, words))
+        self[""] = b""
+        new = {word: self._parts(word) for word in words.difference(self)}
+        missing = {part for parts in new.values() for part in parts}.difference(self)
+        letters = [part for part in missing if self.closes is not None and part.isalpha()]
+        self._encode_joined(letters)
+        self._encode_apart(list(missing.difference(letters)))
+        self.update((word, self[core] + self[tail]) for word, (core, tail) in new.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        self.add(set().union(*split))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+
+def _some_at_once(batch: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Ids and texts of a batch, a bounded number of characters at a time (or one longer text)."""
+    ids, texts, characters = [], [], 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        ids.append(doc_id)
+        texts.append(text.as_py() or "")
+        characters += len(texts[-1])
+        if characters >= _CHARACTERS:
+            yield ids, texts
+            ids, texts, characters = [], [], 0
+    yield ids, texts
 
 
 @functools.lru_cache(maxsize=1)
@@ -94,8 +118,7 @@ def cut_documents(docs: DataFrame, length: int = 4096, tokenizer: str | None = N
         words = _word_ids(model.value)
         for batch in batches:
             rows, pieces = [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.encode(text.as_py() or "") + end
+            for doc_id, ids in ((i, ids + end) for some, texts in _some_at_once(batch) for i, ids in zip(some, words.encode(texts))):
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at : at + 4 * length]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
