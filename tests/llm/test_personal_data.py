@@ -76,3 +76,17 @@ def test_contexts_hold_across_any_white_space(spark):
     texts = [f"please write{gap}to{gap}user{i}@mail.example.com" for i, gap in enumerate([" ", "\n", "\t", "  ", "\r\n", " \n "])]
     spans = found_in(spark, [*texts, "please write to\nanna(at)home7", "write\t to  anna(at)home8 \n", "write to anna(at)home9"])
     assert [spans[i] for i in (6, 7, 8)] == [[("email", f"anna(at)home{n}")] for n in (7, 8, 9)]
+
+
+def test_identifiers_found_by_context_lead_to_further_contexts(spark):
+    texts = [f"please write to user{i}@mail.example.com" for i in range(12)]
+    texts += [f"please write to anna(at)home{i}" for i in range(6)] + [f"on the board my handle anna(at)home{i}" for i in range(6)]
+    spans = found_in(spark, [*texts, "here my handle bert(at)work9", "here my table bert7"])
+    assert spans[12] == [("email", "anna(at)home0")] and spans[18] == [("email", "anna(at)home0")]
+    assert spans[24] == [("email", "bert(at)work9")] and spans[25] == []
+
+
+def test_a_text_of_very_many_addresses(spark):
+    many = "".join(f"write to é{i} u{i}@mail.example.com\n" for i in range(60_000))
+    docs = spark.createDataFrame([(1, many), (2, "none here")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in redact(docs).collect()} == {1: re.sub(r"u\d+@mail.example.com", "[email]", many), 2: "none here"}
