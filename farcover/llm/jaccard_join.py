@@ -26,6 +26,7 @@ from farcover.llm._words import mix, run_hashes, utf8_rows, word_hashes
 
 DEPTH = 3
 BLOCK = 512  # sets
+_USUAL = 2048  # tokens of a set; longer ones take the room of several
 _COLUMNS = 4096
 _CANDIDATE_BITS = 1 << 26
 
@@ -41,31 +42,37 @@ def _set_hash(runs: np.ndarray) -> np.uint64:
 
 
 def _sets(docs: DataFrame, runs: int, words: int) -> DataFrame:
-    """``doc_id``, ``set`` (null without words) and ``draws``: the tokens drawn on each path."""
+    """``doc_id``, ``set`` (null without words), ``n``, its tokens, and ``draws``: the tokens drawn on each path."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = np.random.default_rng(runs).integers(1, 2**63, runs * DEPTH, dtype=np.uint64)
         for batch in batches:
-            sets, draws = [], []
+            sets, sizes, draws = [], [], []
             for text in utf8_rows(batch["text"]):
                 tokens = word_runs(text, words)
                 sets.append(int(_set_hash(tokens).view(np.int64)) if len(tokens) else None)
+                sizes.append(len(tokens))
                 draws.append(np.array([mix(tokens ^ seed).min() for seed in seeds]).view(np.int64).astype(np.int32) if len(tokens) else None)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.int64()), pa.array(draws, pa.list_(pa.int32()))], ["doc_id", "set", "draws"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(draws, pa.list_(pa.int32()))], ["doc_id", "set", "n", "draws"])
 
-    return docs.mapInArrow(draw, "doc_id long, set long, draws array<int>")
+    return docs.mapInArrow(draw, "doc_id long, set long, n long, draws array<int>")
 
 
 def _buckets(sets: DataFrame, runs: int, block: int) -> DataFrame:
-    """The final bucket of each set in each run, where it has company: ``set``, ``first``, ``run``, ``path`` and the bucket's ``size``."""
+    """The final bucket of each set in each run, where it has company: ``set``, ``first``, ``run``, ``path`` and the bucket's ``size``.
+
+    The size counts sets, or for long sets their tokens in units of ``_USUAL``, so that it bounds the memory that comparing takes.
+    """
     turns = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.struct(r.alias("run"), F.slice("draws", r * DEPTH + 1, DEPTH).alias("draws")))
-    open_sets = sets.select("set", "first", F.explode(turns).alias("turn")).select("set", "first", "turn.*", F.xxhash64("turn.run").alias("path"))
+    open_sets = sets.select("set", "first", "n", F.explode(turns).alias("turn")).select("set", "first", "n", "turn.*", F.xxhash64("turn.run").alias("path"))
     done = None
     for depth in range(DEPTH):
         open_sets = open_sets.withColumn("path", F.xxhash64("path", F.get("draws", F.lit(depth))))
-        sizes = open_sets.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = open_sets.groupBy("path").agg(F.count("*").alias("sets"), F.sum("n").alias("tokens")).where("sets > 1")
+        # A set is dealt to no more tasks than the bucket has sets.
+        sizes = sizes.select("path", F.expr(f"greatest(sets, least(tokens div {_USUAL}, sets * {block}))").alias("size"))
         split = open_sets.join(sizes, "path").checkpoint()
-        small = split.where(F.col("size") <= (block if depth < DEPTH - 1 else 2**62)).drop("draws")
+        small = split.where(F.col("size") <= (block if depth < DEPTH - 1 else 2**62)).drop("draws", "n")
         done = small if done is None else done.unionByName(small)
         open_sets = split.where(F.col("size") > block).drop("size")
         if depth == DEPTH - 1 or open_sets.isEmpty():
@@ -149,7 +156,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     members = _sets(docs, runs, words).checkpoint()
-    sets = members.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"), F.first("draws").alias("draws"))
+    sets = members.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("draws").alias("draws"))
     buckets = _buckets(sets.where("first IS NOT NULL"), runs, block)
 
     places = buckets.groupBy("set", "first").agg(F.collect_list(F.struct("run", "path", "size")).alias("places")).checkpoint()

@@ -49,3 +49,11 @@ def test_agrees_with_all_pairs(spark, block):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_texts_are_dealt_to_several_tasks_and_stay_linked(spark):
+    rng = random.Random(8)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
+    rows = [(i, " ".join([*words[: 1000 * i], f"other{i}", *words[1000 * i :]])) for i in range(1, 7)] + [(9, "short and alone")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=2).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (1, 5) for i in range(1, 7)} | {9: (9, 0)}
