@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -83,11 +84,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for result tables: ``farcover.output.dir`` or a folder under the checkpoint dir."""
+    """Root folder for result tables: ``farcover.output.dir``, or a folder in the one named as checkpoint dir.
+
+    It is the same for every session with that setting, so that a later one finds what an earlier one stored.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/farcover-tables"
+    named, _, _ = checkpoint_dir(spark).rstrip("/").rpartition("/")  # Spark adds a folder of each session's own
+    return f"{named}/farcover-tables"
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
@@ -95,6 +100,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stable_output_dir(spark: SparkSession, job: str, *parts: object) -> str:
+    """A folder that depends only on the job, its source and its parameters, for tables that reruns go on with."""
+    key = hashlib.md5("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{job}/{key}"
+
+
 _SHIPPED: set[str] = set()
 
 

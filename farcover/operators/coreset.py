@@ -12,10 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farcover import config
 from farcover.functions.hashing import DEFAULT_SEED, point_hash, shard_of
+from farcover.operators import _arrow, kernels
 from farcover.operators.farthest_first import farthest_first_picks
 
 
@@ -48,3 +52,33 @@ def weighted_coreset(
         sharded = sharded.repartitionById(num_shards, F.col("shard"))
     picks = farthest_first_picks(sharded, m, by + ["shard"], seed, weight or "_count", plan)
     return picks.select(*by, "shard", "rank", "id", "features", "weight")
+
+
+def merged_coreset(cores: DataFrame, m: int, batch: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The coreset that is left when each batch's picks join those kept so far, and m of both are picked anew.
+
+    ``cores`` holds a coreset for each value of ``batch``; batches join in its order.  Returns shard, rank, id, features
+    and weight.  A shard's task holds up to m rows of each batch, never the points behind them.
+    """
+    config.ship_package(cores.sparkSession)
+    id_type = cores.schema["id"].dataType.simpleString()
+
+    def fold(table: pa.Table) -> pa.Table:
+        X, ids, h = _arrow.features_matrix(table), _arrow.column_values(table, "id"), _arrow.column_values(table, "_h")
+        weights = _arrow.column_values(table, "weight").astype(np.float64)
+        _, turn = np.unique(_arrow.column_values(table, "_batch"), return_inverse=True)
+        kept = np.empty(0, np.int64)
+        for t in range(turn.max() + 1):
+            rows = np.concatenate((kept, np.flatnonzero(turn == t)))
+            rows = rows[_arrow.tiebreak_order(h[rows], ids[rows], X[rows])]
+            found = kernels.farthest_first(X[rows], m)
+            kept, sums = rows[found.picks], np.bincount(found.owner, weights[rows])
+            weights[kept] = sums
+        picked = table.take(pa.array(kept))
+        return pa.table({
+            "shard": picked["shard"], "rank": pa.array(np.arange(len(kept), dtype=np.int32)), "id": picked["id"],
+            "features": picked["features"], "weight": pa.array(weights[kept].astype(np.int64)),
+        })
+
+    rows = cores.select("shard", "id", "features", "weight", F.col(batch).alias("_batch"), point_hash(F.col("id"), seed).alias("_h"))
+    return rows.groupBy("shard").applyInArrow(fold, f"shard int, rank int, id {id_type}, features array<double>, weight bigint")

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farcover.operators import nearest, scoring
+from farcover.operators.coreset import merged_coreset, weighted_coreset
 from farcover.operators.farthest_first import farthest_first_picks
+from farcover.operators.solver import solve_grouped
 from farcover.plans import kcenter as plans
 from farcover.queries._results import persisted_result
 from farcover.queries.clustering import ALPHA, K, SEED, SHARDS, Z, _trips
+from farcover.sources import points as src
+from farcover.sources.tables import read_table
 
 
 def center_drift(points: DataFrame, period: str, k: int, z: int, num_shards: int, alpha: float = ALPHA, seed: int = SEED) -> DataFrame:
@@ -61,3 +65,26 @@ def assign_nearest_by_base(spark: SparkSession, tables_dir: str, k: int = 3, z:
         return assigned.join(outliers, "id", "left").select(*assigned.columns, F.coalesce("_out", F.lit(False)).alias("is_outlier"))
 
     return persisted_result(spark, "assign_nearest_by_base", _trips(spark, tables_dir), run)
+
+
+def merge_costs(points: DataFrame, batch: str, k: int, z: int, num_shards: int, alpha: float = ALPHA, seed: int = SEED) -> DataFrame:
+    """One row that compares centers from a coreset merged batch by batch with those of all points at once.
+
+    Columns: n, n_batches, coreset_rows, weight_sum, objective_merged, objective_batch and cost_ratio, the one objective by the other.
+    Without points the counts are 0 and the rest is null; where all points at once leave an objective of 0 there is no ratio.
+    """
+    m = k + z + 1
+    core = merged_coreset(weighted_coreset(points, m, num_shards, seed, by=[batch]), m, batch, seed).checkpoint()
+    counted = points.agg(F.count("*").alias("n"), F.count_distinct(batch).cast("int").alias("n_batches"))
+    stored = core.agg(F.count("*").alias("coreset_rows"), F.sum("weight").alias("weight_sum"))
+    both = scoring.one_row_join(counted, stored)
+    for name, centers in (("merged", solve_grouped(core, k, z, alpha, ["shard", "rank"])), ("batch", plans.kcenter_outliers(points, k, z, num_shards, alpha, seed))):
+        both = scoring.one_row_join(both, plans.score_centers(points, centers.checkpoint(), z).select(F.col("objective").alias(f"objective_{name}")))
+    ratio = F.when(F.col("objective_batch") > 0, F.col("objective_merged") / F.col("objective_batch"))
+    return both.select("n", "n_batches", "coreset_rows", "weight_sum", "objective_merged", "objective_batch", ratio.alias("cost_ratio"))
+
+
+def coreset_merge_quality(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z) -> DataFrame:
+    """What it costs to keep a coreset by merging each day's deliveries into it, instead of reading all trips again."""
+    points = src.trip_points(read_table(spark, tables_dir, "trips"), "received_ts").withColumn("received", F.to_date("received_ts"))
+    return persisted_result(spark, "coreset_merge_quality", points, lambda p: merge_costs(p, "received", k, z, SHARDS))

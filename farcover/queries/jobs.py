@@ -9,7 +9,7 @@ folder per run.
 
 from __future__ import annotations
 
-import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,19 +25,14 @@ from farcover.plans import kcenter as plans
 from farcover.queries.clustering import ALPHA, K, SEED, SHARDS, Z, _trips
 from farcover.queries.fixed_centers import objective_by_plan
 from farcover.sources import points as src
-from farcover.sources.files import committed, file_versions
+from farcover.sources.files import child_names, committed, file_versions
 from farcover.sources.tables import read_table
 
 CORESET_SCHEMA = "rank int, id bigint, features array<double>, weight bigint, shard int"
+SHARDS_AT_A_TIME = 8
 ASSIGNMENT_COLUMNS = ["id", "center_rank", "center_id", "dist", "is_outlier"]
 
 
-def _stable_dir(spark: SparkSession, job: str, *parts: object) -> str:
-    """A folder that depends only on the job, the source folder and the parameters."""
-    key = hashlib.md5("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
-    return f"{config.output_root(spark)}/{job}/{key}"
-
-
 def assign_with_outliers(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
     """Every point's nearest center and whether it is one of the z farthest (dist desc, id asc)."""
     spark = points.sparkSession
@@ -176,23 +171,31 @@ def _trip_days(spark: SparkSession, tables_dir: str, days) -> DataFrame:
     return points
 
 
+def _replace_days(rows: DataFrame, path: str, days) -> DataFrame:
+    """Stores rows by ``day`` in place of those that the table at ``path`` has for ``days`` (None: for any day), and returns the table.
+
+    A day that has no rows any more is stored as one row of nulls, which readers leave out.
+    """
+    spark = rows.sparkSession
+    asked = [name[4:] for name in child_names(spark, path) if name.startswith("day=")] if days is None else [str(d) for d in days]
+    if asked:
+        table = spark.createDataFrame([(d,) for d in asked], "day string").select(F.col("day").cast("date").alias("day")).distinct()
+        rows = table.join(rows, "day", "full")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return spark.read.schema(fields).parquet(path)
+
+
 def daily_cluster_history(spark: SparkSession, tables_dir: str, days=None, k: int = 5, z: int = 20, num_shards: int = 2) -> DataFrame:
     """One cluster summary per pickup day, kept in a day-partitioned table.
 
     ``days`` limits the run to those dates; only their partitions are
     replaced, so late records are taken in by re-running the days they touch.
     """
-    path = _stable_dir(spark, "daily_cluster_history", tables_dir, k, z, num_shards, ALPHA, SEED)
+    path = config.stable_output_dir(spark, "daily_cluster_history", tables_dir, k, z, num_shards, ALPHA, SEED)
     points = _trip_days(spark, tables_dir, days)
     rows = plans.cluster_summary(points, k, z, num_shards, ALPHA, SEED, by=["day"])
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    history = spark.read.parquet(path)
-    return history.select(F.col("day").cast("date").alias("day"), *plans.SUMMARY_FIELDS)
+    return _replace_days(rows, path, days).where("n IS NOT NULL").select("day", *plans.SUMMARY_FIELDS)
 
 
 def incremental_coreset_append(spark: SparkSession, tables_dir: str, days=None) -> DataFrame:
@@ -203,16 +206,10 @@ def incremental_coreset_append(spark: SparkSession, tables_dir: str, days=None)
     solved in one task when it fits ``farcover.solver.maxRows`` and by the
     distributed greedy cover otherwise.
     """
-    path = _stable_dir(spark, "stored_coreset", tables_dir, K, Z, SHARDS, SEED)
+    path = config.stable_output_dir(spark, "stored_coreset", tables_dir, K, Z, SHARDS, SEED)
     points = _trip_days(spark, tables_dir, days)
     day_core = weighted_coreset(points, K + Z + 1, SHARDS, SEED, by=["day"])
-    (
-        day_core.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    stored = spark.read.parquet(path).withColumn("day", F.col("day").cast("date"))
+    stored = _replace_days(day_core, path, days).where("id IS NOT NULL")
     order = ["day", "shard", "rank"]
     if stored.count() <= config.solver_max_rows(spark):
         return solve_grouped(stored, K, Z, ALPHA, order)
@@ -231,19 +228,20 @@ def restart_cluster_job(
     read.  Changed source files start anew.
     """
     plans.validate_parameters(k, z, num_shards, alpha)
-    root = _stable_dir(spark, "restart_cluster_job", tables_dir, file_versions(spark, f"{tables_dir}/trips.parquet"), k, z, num_shards, alpha, seed)
+    root = config.stable_output_dir(spark, "restart_cluster_job", tables_dir, file_versions(spark, f"{tables_dir}/trips.parquet"), k, z, num_shards, alpha, seed)
     summary_path = f"{root}/summary"
     if committed(spark, summary_path):
         return spark.read.parquet(summary_path).distinct()
     points = _trips(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     missing = [s for s in range(num_shards) if not committed(spark, f"{root}/coreset/shard={s}")]
-    if missing:
-        shard = shard_of(point_hash(F.col("id"), seed), num_shards)
-        todo = points.filter(shard.isin(missing))
-        fresh = weighted_coreset(todo, k + z + 1, num_shards, seed).persist(StorageLevel.MEMORY_AND_DISK)
-        for s in missing:
-            fresh.filter(F.col("shard") == s).drop("shard").write.mode("overwrite").parquet(f"{root}/coreset/shard={s}")
-        fresh.unpersist()
+
+    def summarise(s: int) -> None:
+        own = points.filter(shard_of(point_hash(F.col("id"), seed), num_shards) == s)
+        weighted_coreset(own, k + z + 1, num_shards, seed).drop("shard").write.mode("overwrite").parquet(f"{root}/coreset/shard={s}")
+
+    # A job of its own for each shard, several at a time, so that each is stored as soon as it is done.
+    with ThreadPoolExecutor(SHARDS_AT_A_TIME) as pool:
+        list(pool.map(summarise, missing))
     core = spark.read.schema(CORESET_SCHEMA).parquet(f"{root}/coreset")
     centers = solve_grouped(core, k, z, alpha, ["shard", "rank"])
     row = plans.cluster_summary(points, k, z, num_shards, alpha, seed, centers=centers)

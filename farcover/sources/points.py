@@ -76,21 +76,22 @@ def latest_versions(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def trip_points(trips: DataFrame) -> DataFrame:
+def trip_points(trips: DataFrame, *keep: str) -> DataFrame:
     """Pickup points of rides, one per trip id, taken from the latest version.
 
     The latest version decides: the trip is kept only when both pickup
     coordinates are present and finite.  Nothing else is cleaned; (0, 0),
     swapped and remote positions remain, as they are the outliers that k-center
-    with outliers is meant to absorb.
+    with outliers is meant to absorb.  ``keep`` names further columns of that version.
     """
-    latest = latest_versions(trips, ["pickup_lat", "pickup_lon", "base_code", "pickup_ts"])
+    latest = latest_versions(trips, ["pickup_lat", "pickup_lon", "base_code", "pickup_ts", *keep])
     usable = is_finite(F.col("pickup_lat")) & is_finite(F.col("pickup_lon"))
     return latest.filter(usable).select(
         F.col("trip_id").alias("id"),
         F.array(F.col("pickup_lat"), F.col("pickup_lon")).alias("features"),
         "base_code",
         "pickup_ts",
+        *keep,
     )
 
 

@@ -44,15 +44,18 @@ def _final_days(spark, staging: str, results: str, lateness: dt.timedelta | None
     return sorted(d for (d,) in days.collect() if d is not None and d.isoformat() not in written)
 
 
-def _write_days(spark, staging: str, results: str, days: list[dt.date], k, z, num_shards, alpha, seed) -> None:
-    if not days:
-        return
+def _summaries(spark, staging: str, days: list[dt.date], k, z, num_shards, alpha, seed) -> DataFrame:
     rows = spark.read.schema(TRIP_SCHEMA).parquet(staging)
     points = src.trip_points(rows).withColumn("day", F.to_date("pickup_ts"))
     points = points.filter(F.col("day").isin([F.lit(d) for d in days]))
-    summary = plans.cluster_summary(points, k, z, num_shards, alpha, seed, by=["day"])
+    return plans.cluster_summary(points, k, z, num_shards, alpha, seed, by=["day"])
+
+
+def _write_days(spark, staging: str, results: str, days: list[dt.date], *parameters) -> None:
+    if not days:
+        return
     (
-        summary.write.mode("overwrite")
+        _summaries(spark, staging, days, *parameters).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(results)
@@ -65,7 +68,7 @@ def daily_kcenter_stream(
     """Per pickup day, the cluster summary, written once when the day can receive no more records.
 
     Deliveries are staged per batch; a day is final once a pickup more than
-    ``lateness_days`` past its end has been seen, and when the input ends.
+    ``lateness_days`` past its end has been seen.  See ``open_days`` for the others.
     Days are clustered on the latest version of each trip.
     """
     staging = f"{out_dir}/staging"
@@ -78,13 +81,16 @@ def daily_kcenter_stream(
         _write_days(spark, staging, results, _final_days(spark, staging, results, lateness), k, z, num_shards, alpha, seed)
 
     run_to_end(stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    spark = stream.sparkSession
-    if child_names(spark, staging):
-        # The input has ended: every remaining day is final.
-        _write_days(spark, staging, results, _final_days(spark, staging, results, None), k, z, num_shards, alpha, seed)
     return results
 
 
+def open_days(spark, out_dir: str, k: int, z: int, num_shards: int, alpha: float, seed: int) -> DataFrame | None:
+    """The summaries, as things stand, of days that may still receive records; nothing is stored.  None if there are no such days."""
+    staging = f"{out_dir}/staging"
+    days = _final_days(spark, staging, f"{out_dir}/results", None) if child_names(spark, staging) else []
+    return _summaries(spark, staging, days, k, z, num_shards, alpha, seed) if days else None
+
+
 def _latest_committed(spark, root: str, before: int) -> str | None:
     names = [n for n in child_names(spark, root) if n.startswith("batch=") and int(n.split("=", 1)[1]) < before]
     for name in sorted(names, reverse=True):
@@ -98,7 +104,7 @@ def coreset_maintenance_stream(
 ) -> str:
     """Keeps a weighted coreset of every pickup seen so far and re-solves the centers after each batch.
 
-    Each trip counts once, by its first delivery with a usable position (the
+    Each trip counts once, by a usable delivery of the first batch that has one (the
     stream's deduplication state).  A batch's points are summarised per hash
     shard, merged with the stored coreset, and each shard is summarised again
     to m = k+z+1 weighted picks, so the stored coreset never exceeds L*m rows.

@@ -2,11 +2,9 @@
 
 Ride records arrive in received_ts order, possibly late and possibly as
 corrections of earlier deliveries.  The jobs here keep per-trip state in
-Spark's state store (``applyInPandasWithState``, keyed by trip id, so the state
-is spread over the cluster and restored from the checkpoint after a failure)
-and write append-only change logs through the exactly-once file sink.  Current
-results are folds of those logs: the latest change per trip, or the sum of
-+1/-1 count changes per (hour, depot).  Jobs that need whole days or whole
+Spark's state store, keyed by trip id, so the state is spread over the cluster
+and restored from the checkpoint after a failure.  Current results are folds of
+what the batches wrote: the latest version per trip.  Jobs that need whole days or whole
 batches use ``foreachBatch`` and write one folder per batch id, so a replayed
 batch rewrites its own output instead of adding to it.
 """
@@ -43,25 +41,6 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("trip_id", T.LongType()),
-        T.StructField("received_ts", T.TimestampNTZType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("depot_id", T.LongType()),
-        T.StructField("dist", T.DoubleType()),
-        T.StructField("delta", T.IntegerType()),
-    ]
-)
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("received_us", T.LongType()),
-        T.StructField("window_us", T.LongType()),
-        T.StructField("depot_id", T.LongType()),
-        T.StructField("dist", T.DoubleType()),
-        T.StructField("usable", T.BooleanType()),
-    ]
-)
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("trip_id", T.LongType()),
@@ -110,75 +89,6 @@ def with_nearest_depot(deliveries: DataFrame, centers: list) -> DataFrame:
     )
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
-def _version_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a trip's latest version; emits -1 for a replaced usable version and +1 (or a 0 tombstone) for the new one."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    newest = pdf.sort_values("received_ts", kind="stable").iloc[-1]
-    new_us = int(_micros(pd.Series([newest["received_ts"]])).iloc[0])
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= new_us:
-        return
-    rows = []
-    if old is not None and old[4]:
-        rows.append(
-            dict(trip_id=int(key[0]), received_ts=pd.Timestamp(old[0], unit="us"), window_start=pd.Timestamp(old[1], unit="us"),
-                 depot_id=int(old[2]), dist=float(old[3]), delta=-1)
-        )
-    usable = bool(newest["usable"])
-    window = pd.Timestamp(newest["pickup_ts"]).floor("h")
-    rows.append(
-        dict(trip_id=int(key[0]), received_ts=pd.Timestamp(new_us, unit="us"), window_start=window,
-             depot_id=int(newest["depot_id"]) if usable else None, dist=float(newest["dist"]) if usable else None,
-             delta=1 if usable else 0)
-    )
-    window_us = int(_micros(pd.Series([window])).iloc[0])
-    state.update((new_us, window_us, int(newest["depot_id"]) if usable else None, float(newest["dist"]) if usable else None, usable))
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields]).astype({"depot_id": "Int64"})
-
-
-def version_changes(stream: DataFrame, centers: list) -> DataFrame:
-    """Streaming change log of each trip's current nearest depot (see :func:`_version_changes`)."""
-    config.ship_package(stream.sparkSession)
-    assigned = with_nearest_depot(stream, centers).select("trip_id", "received_ts", "pickup_ts", "depot_id", "dist", "usable")
-    return assigned.groupBy("trip_id").applyInPandasWithState(
-        _version_changes, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def write_change_log(stream: DataFrame, centers: list, out_dir: str) -> str:
-    """Runs the change-log stream into ``out_dir/changes`` (exactly once; resumable from ``out_dir/_checkpoint``)."""
-    changes = version_changes(stream, centers)
-    path = f"{out_dir}/changes"
-    run_to_end(
-        changes.writeStream.format("parquet").outputMode("append")
-        .option("path", path).option("checkpointLocation", f"{out_dir}/_checkpoint")
-    )
-    return path
-
-
-def current_nearest_depot(changes: DataFrame) -> DataFrame:
-    """Per trip, the latest change: id, received_ts, depot_id, dist; trips whose latest version is unusable drop out."""
-    latest = changes.filter(F.col("delta") >= 0).groupBy("trip_id").agg(
-        F.max(F.struct("received_ts", "depot_id", "dist")).alias("v")
-    )
-    return latest.filter(F.col("v.depot_id").isNotNull()).select(
-        F.col("trip_id").alias("id"), F.col("v.received_ts").alias("received_ts"),
-        F.col("v.depot_id").alias("depot_id"), F.col("v.dist").alias("dist"),
-    )
-
-
-def hourly_depot_counts(changes: DataFrame) -> DataFrame:
-    """Sum of +1/-1 changes per (pickup hour, depot): each trip counted once, by its latest version."""
-    counted = changes.filter(F.col("delta") != 0).groupBy("window_start", "depot_id").agg(
-        F.sum("delta").cast("bigint").alias("n")
-    )
-    return counted.filter(F.col("n") > 0)
-
-
 def _first_usable(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decides a trip once, by its first usable delivery; later deliveries change nothing."""
     if state.exists:

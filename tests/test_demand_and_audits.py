@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farcover.operators import scoring
-from farcover.operators.coreset import weighted_coreset
+from farcover.operators.coreset import merged_coreset, weighted_coreset
+from farcover.operators.farthest_first import farthest_first_picks
 from farcover.plans import kcenter
 from farcover.queries import audits, demand
 
@@ -88,3 +89,20 @@ def test_every_pickup_has_a_center_of_its_own_base(spark, small_tables):
         own = [r for r in rows if r.base_code == base]
         assert len(own) == n and sum(r.is_outlier for r in own) == min(n, 10)
         assert n <= 10 or max(r.dist for r in own if not r.is_outlier) == objective
+
+
+def test_merged_coreset_follows_a_plain_fold(spark):
+    """Every batch's picks join those kept, and each shard picks anew."""
+    table, m = points(spark).withColumn("batch", F.to_date("day")), 4
+    cores = weighted_coreset(table, m, 2, 42, by=["batch"])
+    kept = None
+    for (day,) in sorted(table.select("batch").distinct().collect()):
+        fresh = cores.where(F.col("batch") == day).select("shard", "id", "features", F.col("weight").cast("double"))
+        joined = fresh if kept is None else fresh.unionByName(kept)
+        kept = farthest_first_picks(joined, m, ["shard"], 42, "weight").select("shard", "id", "features", "weight").checkpoint()
+    merged = merged_coreset(cores, m, "batch").collect()
+    assert sorted((r.shard, r.id, r.weight) for r in merged) == sorted((r.shard, r.id, r.weight) for r in kept.collect())
+    row = audits.merge_costs(table, "batch", 2, 1, 2).first()
+    assert (row.n, row.n_batches, row.weight_sum, row.coreset_rows) == (table.count(), 3, table.count(), len(merged))
+    assert row.objective_batch == kcenter.cluster_summary(table, 2, 1, 2).first().objective and row.cost_ratio > 0
+    assert tuple(audits.merge_costs(table.limit(0), "batch", 2, 1, 2).first()) == (0, 0, 0, None, None, None, None)

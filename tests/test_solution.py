@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
+import pytest
 from pyspark.sql import functions as F
 
-from farcover.queries import batch, jobs, sweeps
+from farcover.queries import batch, clustering, jobs, sweeps
 
 
 def test_solution_keeps_its_invariants(spark, small_tables):
@@ -33,6 +36,38 @@ def test_restart_returns_the_same_row(spark, small_tables):
     assert first[0]["objective"] == plain[0]["objective"]
 
 
+def test_a_stopped_job_computes_only_missing_shards(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs.config, "output_root", lambda spark: str(tmp_path))
+    plain, calls, allowed = jobs.weighted_coreset, itertools.count(1), [2]
+
+    def summarise(*args):
+        if next(calls) > allowed[0]:
+            raise RuntimeError("stopped")
+        return plain(*args)
+
+    monkeypatch.setattr(jobs, "weighted_coreset", summarise)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.restart_cluster_job(spark, small_tables)
+    done = next(calls) - 1
+    allowed[0] = done + 3  # the two missing shards, and the number just drawn
+    row = jobs.restart_cluster_job(spark, small_tables).first()
+    assert next(calls) == done + 4
+    assert row == clustering.cluster_summary(spark, small_tables).first()
+
+
+def test_a_day_without_rides_leaves_the_history(spark, small_tables, tmp_path):
+    trips = spark.read.parquet(f"{small_tables}/trips.parquet")
+    folder = str(tmp_path / "trips.parquet")
+    trips.write.parquet(folder)
+    history = {r.day: r for r in jobs.daily_cluster_history(spark, str(tmp_path)).collect()}
+    first, second = sorted(history)[:2]
+    trips.where(F.to_date("pickup_ts") != F.lit(first)).write.mode("overwrite").parquet(folder)
+    assert {r.day for r in jobs.daily_cluster_history(spark, str(tmp_path), days=[second]).collect()} == set(history)
+    left = {r.day: r for r in jobs.daily_cluster_history(spark, str(tmp_path), days=[first]).collect()}
+    assert left == {day: row for day, row in history.items() if day != first}
+    assert {r.day for r in jobs.daily_cluster_history(spark, str(tmp_path)).collect()} == set(left)
+
+
 def test_shard_count_sweep_covers_every_count(spark, small_tables):
     rows = sweeps.shard_count_sweep(spark, small_tables).collect()
     assert sorted(r["num_shards"] for r in rows) == [1, 2, 4, 8, 16]

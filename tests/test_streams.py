@@ -56,23 +56,6 @@ def stream_of(spark, folder):
     return trips.trip_stream(spark, folder, max_files_per_trigger=1)
 
 
-def test_change_log_keeps_latest_version_and_counts_once(spark, scratch):
-    src = tempfile.mkdtemp(dir=scratch)
-    out = tempfile.mkdtemp(dir=scratch)
-    write_batches(src, BATCHES)
-    path = trips.write_change_log(stream_of(spark, src), DEPOTS, out)
-    changes = spark.read.parquet(path)
-    current = {r["id"]: (r["received_ts"], r["depot_id"]) for r in trips.current_nearest_depot(changes).collect()}
-    assert current == {1: (ts(11), 200), 2: (ts(11), 100), 3: (ts(9), 200), 4: (ts(12), 200)}
-    counts = {(r["window_start"], r["depot_id"]): r["n"] for r in trips.hourly_depot_counts(changes).collect()}
-    assert counts == {(ts(8), 200): 2, (ts(8), 100): 1, (ts(9), 200): 1}
-
-    # Restarting on the same folder processes nothing twice.
-    trips.write_change_log(stream_of(spark, src), DEPOTS, out)
-    again = spark.read.parquet(path)
-    assert again.count() == changes.count()
-
-
 def test_alerts_fire_once_from_the_first_usable_delivery(spark, scratch):
     src = tempfile.mkdtemp(dir=scratch)
     out = tempfile.mkdtemp(dir=scratch)
@@ -87,7 +70,7 @@ def test_alerts_fire_once_from_the_first_usable_delivery(spark, scratch):
     assert alerts == [(3, ts(9)), (5, ts(13))]
 
 
-def test_latest_version_stream_agrees_with_the_change_log(spark, scratch):
+def test_latest_version_stream_keeps_corrections_and_counts_once(spark, scratch):
     src = tempfile.mkdtemp(dir=scratch)
     out = tempfile.mkdtemp(dir=scratch)
     write_batches(src, BATCHES)
@@ -107,3 +90,21 @@ def test_streams_read_a_table_of_several_part_files(spark, small_tables, tmp_pat
         spark.read.parquet(f"{small_tables}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     count = lambda folder: streams.stream_nearest_depot(spark, str(folder)).count()
     assert count(tmp_path) == count(small_tables) > 0
+
+
+def test_ready_made_streams_go_on_where_an_earlier_call_stopped(spark, small_tables, tmp_path):
+    (tmp_path / "trips.parquet").mkdir()
+    spark.read.parquet(f"{small_tables}/depots.parquet").write.parquet(f"{tmp_path}/depots.parquet")
+    far = [delivery(i, ts(8), ts(9 + i), -40.0, i) for i in range(3)]
+    write_batches(tmp_path / "trips.parquet", [far[:2]])
+    assert {r.trip_id for r in streams.stream_outlier_alerts(spark, str(tmp_path)).collect()} == {0, 1}
+    assert [r.n for r in streams.stream_daily_kcenter(spark, str(tmp_path)).collect()] == [2]
+    # A later delivery corrects one ride and brings another; the day is still open, so its row changes.
+    write_batches(tmp_path / "trips.parquet", [[delivery(0, ts(8), ts(20), -50.0, 0.0), far[2]]], first=1)
+    alerts = {r.trip_id: r.received_ts for r in streams.stream_outlier_alerts(spark, str(tmp_path)).collect()}
+    assert alerts == {0: ts(9), 1: ts(10), 2: ts(11)}
+    assert [r.n for r in streams.stream_daily_kcenter(spark, str(tmp_path)).collect()] == [3]
+    # Once later pickups show that the day can receive no more, its row is stored for good.
+    later = dt.datetime(2026, 4, 1, 8)
+    write_batches(tmp_path / "trips.parquet", [[delivery(9, later, later, 1.0, 1.0)]], first=2)
+    assert sorted(r.n for r in streams.stream_daily_kcenter(spark, str(tmp_path)).collect()) == [1, 3]
