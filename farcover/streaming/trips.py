@@ -11,17 +11,14 @@ batch rewrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from farcover import config
 from farcover.functions.distance import is_finite
 from farcover.operators import nearest
+from farcover.operators.scoring import join_by_key
+from farcover.sources.files import child_names
 
 TRIP_SCHEMA = T.StructType(
     [
@@ -41,16 +38,6 @@ TRIP_SCHEMA = T.StructType(
     ]
 )
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("trip_id", T.LongType()),
-        T.StructField("received_ts", T.TimestampNTZType()),
-        T.StructField("dist", T.DoubleType()),
-        T.StructField("alert", T.BooleanType()),
-    ]
-)
-_DECIDED_SCHEMA = T.StructType([T.StructField("decided", T.BooleanType())])
-
 
 def trip_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -89,31 +76,25 @@ def with_nearest_depot(deliveries: DataFrame, centers: list) -> DataFrame:
     )
 
 
-def _first_usable(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decides a trip once, by its first usable delivery; later deliveries change nothing."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values("received_ts", kind="stable")
-    first = pdf.iloc[0]
-    state.update((True,))
-    yield pd.DataFrame(
-        [dict(trip_id=int(key[0]), received_ts=first["received_ts"], dist=float(first["dist"]), alert=bool(first["alert"]))]
-    )
+def outlier_alerts(stream: DataFrame, centers: list, radius: float, out_dir: str) -> str:
+    """Writes one row per trip decided by its first usable delivery; alerts are those farther than radius.
 
+    Each micro-batch writes the trips that no earlier one decided to a folder named by the batch id, so a replayed
+    batch rewrites its own folder and decides the same trips again.
+    """
+    usable = with_nearest_depot(stream, centers).filter(F.col("usable")).select("trip_id", "received_ts", "dist")
+    path = f"{out_dir}/first_deliveries"
 
-def outlier_alerts(stream: DataFrame, centers: list, radius: float, out_dir: str) -> str:
-    """Writes one row per trip decided by its first usable delivery; alerts are those farther than radius."""
-    config.ship_package(stream.sparkSession)
-    assigned = with_nearest_depot(stream, centers).filter(F.col("usable"))
-    decided = assigned.select("trip_id", "received_ts", "dist", (F.col("dist") > F.lit(radius)).alias("alert"))
-    out = decided.groupBy("trip_id").applyInPandasWithState(
-        _first_usable, ALERT_SCHEMA, _DECIDED_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    path = f"{out_dir}/decisions"
-    run_to_end(
-        out.writeStream.format("parquet").outputMode("append")
-        .option("path", path).option("checkpointLocation", f"{out_dir}/_checkpoint")
-    )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"batch={batch_id:012d}"
+        first = batch.groupBy("trip_id").agg(F.min(F.struct(F.col("received_ts").isNull(), "received_ts", "dist")).alias("v"))
+        first = first.select("trip_id", "v.received_ts", "v.dist", (F.col("v.dist") > radius).alias("alert"))
+        earlier = [f"{path}/{name}" for name in child_names(spark, path) if name.startswith("batch=") and name < folder]
+        if earlier:
+            first = join_by_key(first, spark.read.parquet(*earlier).select("trip_id"), ["trip_id"], "left_anti")
+        first.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+    run_to_end(usable.writeStream.foreachBatch(handle).option("checkpointLocation", f"{path}_checkpoint"))
     return path
 
 

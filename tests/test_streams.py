@@ -70,6 +70,14 @@ def test_alerts_fire_once_from_the_first_usable_delivery(spark, scratch):
     assert alerts == [(3, ts(9)), (5, ts(13))]
 
 
+def test_a_delivery_without_a_trip_id_does_not_stop_the_alerts(spark, scratch):
+    src, out = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    # Made-up deliveries, one of them without its trip id.
+    write_batches(src, [[delivery(None, ts(8), ts(9), 50.0, 0.0), delivery(1, ts(8), ts(10), 50.0, 0.0)]])
+    decided = spark.read.parquet(trips.outlier_alerts(stream_of(spark, src), DEPOTS, 5.0, out))
+    assert {(r["trip_id"], r["received_ts"]) for r in decided.filter("alert").collect()} == {(None, ts(9)), (1, ts(10))}
+
+
 def test_latest_version_stream_keeps_corrections_and_counts_once(spark, scratch):
     src = tempfile.mkdtemp(dir=scratch)
     out = tempfile.mkdtemp(dir=scratch)
