@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farcover import config
-from farcover.operators import cover, farthest_first
+from farcover.operators import coreset, cover, farthest_first
 from farcover.operators.coreset import weighted_coreset
 
 
@@ -43,6 +43,14 @@ def test_large_groups_give_the_picks_of_small_ones(spark, monkeypatch, task_valu
         spark.conf.unset(config.FARTHEST_FIRST_CANDIDATES_CONF)
 
 
+def test_few_shards_do_not_gather_the_points_in_few_tasks(spark, monkeypatch):
+    handed_on = []
+    monkeypatch.setattr(coreset, "farthest_first_picks", lambda points, *rest: handed_on.append(points) or farthest_first.farthest_first_picks(points, *rest))
+    points = keyed_points(spark).repartition(7).checkpoint()
+    assert weighted_coreset(points, 3, 2).agg(F.sum("weight")).first()[0] == 400
+    assert handed_on[0].rdd.getNumPartitions() == 7
+
+
 def test_large_keys_solve_like_small_ones(spark, small_limits):
     pts = keyed_points(spark).withColumn("weight", (F.col("id") % 3 + 1).cast("double"))
     mixed = cover.weighted_kcenter_by_key(pts, 3, 5.0, 2.0, ["id"], "key").collect()
