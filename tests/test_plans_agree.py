@@ -43,6 +43,20 @@ def test_large_groups_give_the_picks_of_small_ones(spark, monkeypatch, task_valu
         spark.conf.unset(config.FARTHEST_FIRST_CANDIDATES_CONF)
 
 
+def test_large_groups_are_read_once(spark, monkeypatch):
+    monkeypatch.setattr(farthest_first, "TASK_VALUES", 0)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    points = keyed_points(spark).checkpoint()
+    assert weighted_coreset(points.mapInArrow(count, points.schema), 5, 2).agg(F.sum("weight")).first()[0] == 400
+    assert read.value == 400
+
+
 def test_few_shards_do_not_gather_the_points_in_few_tasks(spark, monkeypatch):
     handed_on = []
     monkeypatch.setattr(coreset, "farthest_first_picks", lambda points, *rest: handed_on.append(points) or farthest_first.farthest_first_picks(points, *rest))
