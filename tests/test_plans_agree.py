@@ -57,6 +57,22 @@ def test_large_groups_are_read_once(spark, monkeypatch):
     assert read.value == 400
 
 
+def test_a_whole_table_is_picked_from_like_one_large_group(spark, monkeypatch):
+    """Even where no pick is certain beyond the first of a pass, the table is read once."""
+    monkeypatch.setattr(farthest_first, "TASK_VALUES", 0)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    points = keyed_points(spark).checkpoint()
+    expected = farthest_first.farthest_first(points, 9, plan="grouped").collect()
+    assert sorted(farthest_first.farthest_first(points.mapInArrow(count, points.schema), 9).collect()) == sorted(expected)
+    assert read.value == 400
+
+
 def test_few_shards_do_not_gather_the_points_in_few_tasks(spark, monkeypatch):
     handed_on = []
     monkeypatch.setattr(coreset, "farthest_first_picks", lambda points, *rest: handed_on.append(points) or farthest_first.farthest_first_picks(points, *rest))
