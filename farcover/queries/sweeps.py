@@ -1,47 +1,31 @@
 """Parameter sweeps of the two-round job on trip points.
 
-Every sweep is one plan: the points are repeated once per parameter value (a
-short literal array), the value becomes a column, and the runs are told apart
-by that column, so shards, coresets, solver groups and scoring all run side by
-side instead of as one job set per value.
+All runs of a sweep read the same points, which are never copied: runs that differ in k alone share their farthest-first picks,
+the coresets of all runs are solved side by side, and all centers are scored together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farcover.plans import kcenter as plans
 from farcover.queries._results import persisted_result
 from farcover.queries.clustering import ALPHA, K, SEED, SHARDS, Z, _trips
 
 
-def _repeat(points: DataFrame, name: str, values: list[int], type_name: str) -> DataFrame:
-    return points.withColumn(name, F.explode(F.array(*[F.lit(v).cast(type_name) for v in values])))
-
-
 def k_sweep(spark: SparkSession, tables_dir: str, k_max: int = 20, z: int = Z) -> DataFrame:
     """The trip cluster summary for every k from 1 to k_max."""
-    def run(points: DataFrame) -> DataFrame:
-        runs = _repeat(points, "k", list(range(1, k_max + 1)), "int")
-        return plans.cluster_summary(runs, "k", z, SHARDS, ALPHA, SEED, by=["k"])
-
-    return persisted_result(spark, "k_sweep", _trips(spark, tables_dir), run)
+    runs = [(k, z, SHARDS, SEED) for k in range(1, k_max + 1)]
+    return persisted_result(spark, "k_sweep", _trips(spark, tables_dir), lambda p: plans.cluster_summaries(p, runs, ALPHA).drop("seed"))
 
 
 def seed_stability(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = tuple(range(1, 11))) -> DataFrame:
     """The trip cluster summary for every hash seed."""
-    def run(points: DataFrame) -> DataFrame:
-        runs = _repeat(points, "seed", list(seeds), "bigint")
-        return plans.cluster_summary(runs, K, Z, SHARDS, ALPHA, "seed", by=["seed"]).select("seed", *plans.SUMMARY_FIELDS)
-
-    return persisted_result(spark, "seed_stability", _trips(spark, tables_dir), run)
+    runs = [(K, Z, SHARDS, seed) for seed in seeds]
+    return persisted_result(spark, "seed_stability", _trips(spark, tables_dir), lambda p: plans.cluster_summaries(p, runs, ALPHA))
 
 
 def shard_count_sweep(spark: SparkSession, tables_dir: str, shard_counts: tuple[int, ...] = (1, 2, 4, 8, 16)) -> DataFrame:
     """The trip cluster summary for every shard count L."""
-    def run(points: DataFrame) -> DataFrame:
-        runs = _repeat(points, "num_shards", list(shard_counts), "int")
-        return plans.cluster_summary(runs, K, Z, "num_shards", ALPHA, SEED, by=["num_shards"])
-
-    return persisted_result(spark, "shard_count_sweep", _trips(spark, tables_dir), run)
+    runs = [(K, Z, num_shards, SEED) for num_shards in shard_counts]
+    return persisted_result(spark, "shard_count_sweep", _trips(spark, tables_dir), lambda p: plans.cluster_summaries(p, runs, ALPHA).drop("seed"))
