@@ -164,9 +164,9 @@ def write_points_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     point_text.write_points_text(points, out)
     lines = point_text.read_point_lines(spark, out, dataset="trips")
     parsed = point_text.classify_point_lines(lines)
-    bad = parsed.filter(F.col("reason").isNotNull()).limit(1).collect()
-    if bad:
-        raise ValueError(f"written point line does not read back: {bad[0]['line']!r}")
+    bad = parsed.filter(F.col("reason").isNotNull()).agg(F.min("line")).first()[0]  # all tasks look at once
+    if bad is not None:
+        raise ValueError(f"written point line does not read back: {bad!r}")
     return parsed.select(F.col("_values").alias("features"))
 
 

@@ -28,6 +28,8 @@ NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 FIELD_PADDING = " \t\r"
 # Copies of a line that are numbered together.
 _STRETCH = 10_000
+# Most lines of a written file, since files are read back whole.
+LINES_PER_FILE = 1 << 19
 
 LINE_SCHEMA = T.StructType(
     [
@@ -71,8 +73,8 @@ def _with_dimension(classified: DataFrame) -> DataFrame:
         .groupBy("dataset")
         .agg(F.min(F.struct(-F.col("count"), F.col("_nf")))["_nf"].alias("dimension"))
     )
-    # One row per dataset: tiny, and AQE turns this into a broadcast join at run time.
-    out = classified.join(counts, "dataset", "left")
+    # One row per dataset; a shuffle by dataset would bring all lines of a large one to a single task.
+    out = classified.join(F.broadcast(counts), "dataset", "left")
     reason = F.coalesce(
         F.col("_status"),
         F.when(F.col("_nf") != F.col("dimension"), F.lit("wrong_dimension")),
@@ -185,4 +187,4 @@ def write_points_text(points: DataFrame, path: str, num_files: int | None = None
     lines = points.select(format_point(F.col("features")).alias("value"))
     if num_files is not None:
         lines = lines.repartition(num_files)
-    lines.write.mode("errorifexists").text(path)
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", LINES_PER_FILE).text(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -62,3 +64,21 @@ def test_text_round_trip_is_exact(spark, scratch):
     back = point_text.parse_point_lines(point_text.read_point_lines(spark, out, dataset="d"))
     assert sorted(r["features"] for r in back.collect()) == sorted(r["features"] for r in pts.collect())
     assert back.select(F.countDistinct("file_path")).collect()[0][0] >= 1
+
+
+def test_lines_of_one_dataset_stay_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            point_text.classify_point_lines(lines(spark)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan.getvalue() and "BroadcastHashJoin" in plan.getvalue()
+
+
+def test_written_files_have_a_largest_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(point_text, "LINES_PER_FILE", 3)
+    out = os.path.join(scratch, "text-many-files")
+    point_text.write_points_text(spark.range(10).select("id", F.array(F.col("id").cast("double")).alias("features")), out, num_files=1)
+    assert len([name for name in os.listdir(out) if name.endswith(".txt")]) == 4
