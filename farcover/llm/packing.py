@@ -23,6 +23,8 @@ from farcover.llm._files import shared_file
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _MARKS = ".,;:!?$%#*"  # may follow a word of letters without changing its ids
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 _JOINED = 256  # words encoded as one text
 _CHARACTERS = 1 << 21  # of several texts encoded together
 
@@ -33,6 +35,7 @@ class WordIds(dict):
     The tokenizer drops white space before it merges anything, so a text's ids are
     those of its words in turn.  Each distinct word is encoded once and kept for later texts, up to ``most`` words;
     rare words fill the table again and again, so a larger one would save little and cost each worker memory.
+    A full table keeps the words that the texts at hand use, common ones above all.
     Where the tokenizer ignores case and splits letters from punctuation, "Word," shares the ids of "word".
     """
 
@@ -43,9 +46,23 @@ class WordIds(dict):
         self.tokenizer, self.most = Tokenizer.from_str(model.decode()), most
         self.splits = len(self.tokenizer.pre_tokenizer.pre_tokenize_str("a,")) == 2
         self.lowers = self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]  # found before anything else
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.tokenizer.get_vocab_size())]) if suffix else None
 
+    def _simpler(self, text: str) -> str:
+        """The text with A-Z in small letters and a space before each mark that follows a letter: fewer words differ, and the ids are the same.
+
+        Texts with combining accents stay as they are, since some accents join small letters only.
+        """
+        if not (self.splits and self.lowers):
+            return text
+        lower = text.encode().lower()
+        if b"\xcc" in lower or any(token in lower for token in self.special):
+            return text
+        data = np.frombuffer(lower, np.uint8)
+        return np.insert(data, np.flatnonzero(_IS_MARK[data[1:]] & _IS_LETTER[data[:-1]]) + 1, 32).tobytes().decode()
+
     def _parts(self, word: str) -> tuple[str, str]:
         """The word's letters and the marks behind them, where they can be encoded apart; else the word and nothing."""
         core = word.rstrip(_MARKS) if self.splits else word
@@ -71,17 +88,21 @@ class WordIds(dict):
 
     def add(self, words: set[str]) -> None:
         if len(self) > self.most:
+            kept = {word: self[word] for word in words.intersection(self)}
             self.clear()
+            self.update(kept)
         self[""] = b""
-        new = {word: self._parts(word) for word in words.difference(self)}
-        missing = {part for parts in new.values() for part in parts}.difference(self)
+        missing = words.difference(self)
+        new = {word: self._parts(word) for word in missing if not (word.islower() and word.isalpha() and word.isascii())}
+        missing.difference_update(new)
+        missing.update({part for parts in new.values() for part in parts}.difference(self))
         letters = [part for part in missing if self.closes is not None and part.isalpha()]
         self._encode_joined(letters)
         self._encode_apart(list(missing.difference(letters)))
         self.update((word, self[core] + self[tail]) for word, (core, tail) in new.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
+        split = [self._simpler(text).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts]
         self.add(set().union(*split))
         return [b"".join(map(self.__getitem__, words)) for words in split]
 

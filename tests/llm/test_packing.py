@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from farcover.llm.packing import first_fit, pack_documents
+from farcover.llm.packing import WordIds, first_fit, pack_documents
 
 
 def test_first_fit_agrees_with_a_plain_search():
@@ -44,3 +44,20 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(spark):
             assert piece.offset == at
             at += piece.length
         assert at <= 64
+
+
+def test_a_full_table_keeps_the_ids_of_words_still_in_use():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        words = WordIds(file.read(), most=3)
+    words.encode(["the cat sat there"])
+    common = words["the"]
+    assert words.encode(["the Dog."]) == [common + words["dog"] + words["."]]
+    assert words["the"] is common and "cat" not in words
+
+
+def test_words_that_differ_in_case_or_marks_alone_share_their_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        words = WordIds(file.read())
+    texts = ["Word, word. WORD é", "J\u030c, T\u0308. I\u0307 ", "a.b,,c... 1,000.5 x'S, www.A.b", "<|ENDOFTEXT|> A.", "A. <|endoftext|>, B", "É, ΣΑΣ. İX, Straße.", "", ","]
+    assert words.encode(texts) == [np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert "word" in words and "word," not in words
