@@ -110,3 +110,15 @@ def test_whole_table_farthest_first_is_exact_with_few_candidates(spark, candidat
         return sorted((r["rank"], r["id"], r["d2"], r["weight"]) for r in rs)
 
     assert rows(whole) == rows(grouped)
+
+
+def test_a_coreset_packed_by_shard_has_the_picks_of_one_task_per_shard(spark, monkeypatch):
+    monkeypatch.setattr(farthest_first, "TASK_VALUES", 0)
+    # Made-up points: many share a place, so that most picks are ties.
+    rows = [(i, [float(i % 5), float(i % 7)]) for i in range(400)]
+    points = spark.createDataFrame(rows, "id long, features array<double>").repartition(3).checkpoint()
+    found = [sorted(map(str, weighted_coreset(points, 40, 3, 42, plan=plan).collect())) for plan in ("auto", "grouped")]
+    assert found[0] == found[1] and len(found[0]) > 90
+    nameless = spark.createDataFrame([(None, [9.0, 9.0])], points.schema)
+    more = weighted_coreset(points.union(nameless), 40, 3, 42).collect()
+    assert [r["features"] for r in more if r["shard"] is None] == [[9.0, 9.0]] and len(more) == len(found[0]) + 1
