@@ -2,13 +2,15 @@
 
 Requests are checked before any clustering work and rejected ones are written
 with the first rule they break.  Valid requests run the two-round job on their
-dataset with their own k, z, L, alpha and seed.  Requests on the same kind of
+dataset with their own k, z, L, alpha and seed.  Requests on rides all read the
+same points, which are never copied.  Requests on another kind of
 point set share one plan: the points are joined to their requests, and each
 request is one group in every stage (shards, coreset, solver and scoring).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,14 @@ def _kind(dataset: str) -> str:
     return dataset.split("/", 1)[0]
 
 
+def _run_together(points: DataFrame, requests: DataFrame) -> DataFrame:
+    """A summary for each request, all on the same points; requests with equal parameters share a run."""
+    asked = {r["request_id"]: (r["k"], r["z"], r["num_shards"], r["seed"], float(r["alpha"])) for r in requests.collect()}
+    runs = sorted(set(asked.values()))
+    table = points.sparkSession.createDataFrame([(i, runs.index(run)) for i, run in asked.items()], "request_id long, run int")
+    return table.join(plans.numbered_summaries(points, runs), "run")
+
+
 def run_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes rejected requests, runs every valid one and returns one result row per valid request."""
     root = config.new_output_dir(spark, "run_request_batch")
@@ -80,10 +90,14 @@ def run_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = sorted({_kind(r["dataset"]) for r in valid.select("dataset").distinct().collect()})
     sets = point_sets(spark, tables_dir)
     n_valid = valid.count()
+    trips = sets["trips"][0].persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for kind in kinds:
         points, weight = sets[kind]
         mine = valid.filter(F.col("dataset").startswith(kind))
+        if kind == "trips":
+            parts.append(_run_together(trips, mine).select("request_id", "n", "r_init", "r_final", "n_guesses", "objective"))
+            continue
         side = F.broadcast(mine) if n_valid <= config.broadcast_max_rows(spark) else mine
         runs = points.join(side, "dataset").drop("dataset")
         parts.append(
@@ -110,4 +124,5 @@ def run_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("objective").cast("double"),
     )
     out.write.parquet(f"{root}/results")
+    trips.unpersist()
     return spark.read.parquet(f"{root}/results")
